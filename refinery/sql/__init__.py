@@ -11,11 +11,20 @@ import os
 _HERE = os.path.dirname(__file__)
 
 
+def _read(name: str) -> str:
+    with open(os.path.join(_HERE, name), encoding="utf-8") as fh:
+        return fh.read()
+
+
 def reference_sql() -> dict[str, str]:
-    """All reference queries by job name."""
+    """All reference queries by job name, each a complete statement.
+
+    Files starting with '_' hold shared common table expressions (the Bronze,
+    Silver and fact definitions); every query is prefixed with them.
+    """
+    shared = ",\n".join(_read(f).strip().rstrip(",") for f in sorted(os.listdir(_HERE)) if f.startswith("_") and f.endswith(".sql"))
     out = {}
     for f in sorted(os.listdir(_HERE)):
-        if f.endswith(".sql"):
-            with open(os.path.join(_HERE, f), encoding="utf-8") as fh:
-                out[f[:-4]] = fh.read()
+        if f.endswith(".sql") and not f.startswith("_"):
+            out[f[:-4]] = f"WITH {shared}\n{_read(f)}"
     return out
