@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import os
 import sys
+import tempfile
 
 import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from refinery.session import local_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
+    from refinery.session import local_session
+
     s = local_session(4, shuffle_partitions=4, app="refinery-tests")
+    s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="refinery-test-"))
     yield s
 
 
