@@ -32,8 +32,9 @@ def fact_transactions(
     """Project every Silver row onto the sales fact.
 
     ``transaction_id`` hashes the row's identity, by default its deduplication
-    key (batch, keys, validity), which is unique per Silver row and stable
-    across runs. Without keys the identity is the batch time and upload order.
+    key (batch, id keys, validity), which is unique per Silver row and stable
+    across runs. Without id keys the identity is the batch time and upload
+    order; without those, the row's content.
     Entity falls back to 'UNKNOWN' when null; a missing date role falls back to
     the batch date; a missing amount role counts each row as 1; a null amount is 0.
     Price is never multiplied by quantity. ``carry`` appends Silver columns as
@@ -43,9 +44,13 @@ def fact_transactions(
     r = roles.bind_roles(schema, entity, date, amount)
     cols = silver.columns
     if identity is None:
-        identity = (["batch_id"] if "batch_id" in cols else []) + r.keys + [VALID]
-        if not r.keys:
-            identity = [c for c in ["_ingestion_timestamp", ROW_ORDER] if c in cols] + [VALID]
+        id_keys = [c for c in r.keys if "id" in c.lower()]
+        if id_keys:
+            identity = (["batch_id"] if "batch_id" in cols else []) + id_keys + [VALID]
+        elif ROW_ORDER in cols:
+            identity = [c for c in ["_ingestion_timestamp", ROW_ORDER] if c in cols]
+        else:
+            identity = list(cols)
     ent = entity_text(F.col(r.entity), schema[r.entity].dataType) if r.entity else F.lit(None).cast("string")
     if r.date:
         day = F.to_date(F.col(r.date))
@@ -58,6 +63,8 @@ def fact_transactions(
     def col_or(name: str, default) -> Column:
         return F.col(name) if name in cols else F.lit(default)
 
+    if VALID not in cols and VALID in identity:
+        identity = [c for c in identity if c != VALID]
     return silver.select(
         hashed_id("TXN_", *[F.col(c) for c in identity]).alias("transaction_id"),
         F.coalesce(ent, F.lit("UNKNOWN")).alias("entity_id"),
