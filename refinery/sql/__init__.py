@@ -16,15 +16,24 @@ def _read(name: str) -> str:
         return fh.read()
 
 
+def shared_definitions() -> str:
+    """The shared common table expressions (without the leading WITH)."""
+    return ",\n".join(_read(f).strip().rstrip(",") for f in sorted(os.listdir(_HERE)) if f.startswith("_") and f.endswith(".sql"))
+
+
+def with_shared(query: str) -> str:
+    """A complete statement: the shared definitions followed by ``query``."""
+    return f"WITH {shared_definitions()}\n{query}"
+
+
 def reference_sql() -> dict[str, str]:
     """All reference queries by job name, each a complete statement.
 
     Files starting with '_' hold shared common table expressions (the Bronze,
     Silver and fact definitions); every query is prefixed with them.
     """
-    shared = ",\n".join(_read(f).strip().rstrip(",") for f in sorted(os.listdir(_HERE)) if f.startswith("_") and f.endswith(".sql"))
     out = {}
     for f in sorted(os.listdir(_HERE)):
         if f.endswith(".sql") and not f.startswith("_"):
-            out[f[:-4]] = f"WITH {shared}\n{_read(f)}"
+            out[f[:-4]] = with_shared(_read(f))
     return out
