@@ -417,3 +417,33 @@ def approx_median_impute(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce(F.col("quantity").cast("double"), F.col("_m").cast("double"), F.lit(0.0)).alias("quantity"),
         F.col("quantity").isNull().alias("imputed"),
     )
+
+
+def sales_priced_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Every dated Silver sale priced with the product version valid on its sale date.
+
+    An as-of (range) join: sales join the product's versions on the product id,
+    and the version whose interval [valid_from, valid_to) holds the sale time
+    is kept. A product has few versions, so the equi-join on the product id
+    bounds the candidates of each sale; the price history is broadcast only
+    after its size is checked.
+    """
+    from refinery.jobs.catalog import product_price_history
+
+    s = common.silver(spark, root).filter(F.col("sale_date").isNotNull()).select(
+        "file_id", "row_no", "batch_id", "sale_id", "store_id", "product_id", "sale_date", "amount", "quantity")
+    hist = product_price_history(spark, root).select(
+        F.col("product_id").alias("_pid"), "valid_from", "valid_to",
+        parse_number(F.col("price")).alias("list_price"), F.col("cost").alias("unit_cost"))
+    hist = bounded_broadcast(hist)
+    cond = (
+        (s["product_id"] == hist["_pid"])
+        & (hist["valid_from"] <= s["sale_date"])
+        & (hist["valid_to"].isNull() | (s["sale_date"] < hist["valid_to"]))
+    )
+    j = s.join(hist, cond, "left")
+    return j.select(
+        "file_id", "row_no", "batch_id", "sale_id", "store_id", "product_id", "sale_date", "amount", "quantity",
+        "valid_from", "list_price", "unit_cost",
+        (F.col("amount") - F.col("unit_cost") * F.coalesce("quantity", F.lit(1.0))).alias("margin"),
+    )
