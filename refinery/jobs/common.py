@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from refinery.operators.clean import SilverResult, clean
 from refinery.operators.landing import land
@@ -30,21 +30,28 @@ def uploads(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "uploads")
 
 
+def manifest_size(upl: DataFrame) -> tuple[int, int]:
+    """Rows of the upload manifest and a proven bound on its batches (distinct batches plus the null batch)."""
+    r = upl.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("batch_id").alias("b")).first()
+    return r["n"], r["b"] + 1
+
+
 def batch_bound(upl: DataFrame) -> int:
-    """Proven bound on the number of batches: distinct batches in the manifest, plus the null batch."""
-    return upl.select("batch_id").distinct().count() + 1
+    return manifest_size(upl)[1]
 
 
 def bronze(spark: SparkSession, root: str) -> DataFrame:
     """Bronze rows of every sales line (with hidden row order)."""
-    return land(read_lines(spark, root, "receipts"), uploads(spark, root))
+    upl = uploads(spark, root)
+    return land(read_lines(spark, root, "receipts"), upl, manifest_rows=manifest_size(upl)[0])
 
 
 def cleaned(spark: SparkSession, root: str) -> SilverResult:
     """The Silver cleaning of every batch, lazily."""
     upl = uploads(spark, root)
-    b = land(read_lines(spark, root, "receipts"), upl)
-    return clean(b, keys=SALES_KEYS, batch_bound=batch_bound(upl))
+    rows, batches = manifest_size(upl)
+    b = land(read_lines(spark, root, "receipts"), upl, manifest_rows=rows)
+    return clean(b, keys=SALES_KEYS, batch_bound=batches)
 
 
 def silver(spark: SparkSession, root: str) -> DataFrame:

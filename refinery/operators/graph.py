@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from refinery.session import work_root
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``nodes`` (node) and ``edges`` (node, key) to (node, component, component_size).
@@ -19,6 +21,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     The component label is the smallest node (in string order) reachable
     through shared keys; unlinked nodes are components of size one.
     """
+    work_root(nodes.sparkSession)
     edges = edges.select("node", "key").distinct().checkpoint()
     labels = nodes.select("node").distinct().select("node", F.col("node").alias("label")).checkpoint()
     while True:

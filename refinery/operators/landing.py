@@ -38,7 +38,8 @@ def upload_manifest(uploads: DataFrame) -> DataFrame:
     )
 
 
-def land(lines: DataFrame, uploads: DataFrame, position: list[str] | None = None) -> DataFrame:
+def land(lines: DataFrame, uploads: DataFrame, position: list[str] | None = None,
+         manifest_rows: int | None = None) -> DataFrame:
     """Land file lines as Bronze rows.
 
     ``lines`` carries ``file_id`` (and usually ``row_no``) plus the user columns;
@@ -46,13 +47,15 @@ def land(lines: DataFrame, uploads: DataFrame, position: list[str] | None = None
     Output columns: position columns, user columns in table order (renamed to
     ``raw_<name>`` if they clash with a lineage name), the lineage columns, and
     the hidden ``_row_order``. A line whose file is missing from the manifest
-    keeps its values with null batch and lineage.
+    keeps its values with null batch and lineage. ``manifest_rows`` is the
+    manifest's row count when the caller knows it; the manifest is broadcast
+    only when it is small enough.
     """
     lines = with_line_uid(lines)
     position = [c for c in (position or POSITION) if c in lines.columns]
     user = [c for c in lines.columns if c not in position and c != LINE_UID]
     manifest = upload_manifest(uploads)
-    manifest = bounded_broadcast(manifest, known_rows=None)
+    manifest = bounded_broadcast(manifest, known_rows=manifest_rows)
     joined = lines.alias("l").join(manifest.alias("m"), F.col("l.file_id") == F.col("m.file_id"), "left")
     order_parts = [F.col("m.uploaded_at").alias("uploaded_at")]
     order_parts += [F.col(f"l.{c}").alias(c) for c in position]
@@ -104,3 +107,52 @@ def ingestion_summary(bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.sum("columns_ingested").alias("columns_ingested"),
     )
     return per_file, per_batch
+
+
+def _common_type(types):
+    """The type a column takes in a union: one type stays, mixed numbers become double, anything else text."""
+    from pyspark.sql.types import DoubleType, NumericType, StringType
+
+    distinct = {t.simpleString(): t for t in types}
+    if len(distinct) == 1:
+        return next(iter(distinct.values()))
+    if all(isinstance(t, NumericType) for t in distinct.values()):
+        return DoubleType()
+    return StringType()
+
+
+def union_sources(sources: list[tuple[str, DataFrame]], batch_time: str, source_system: str = "uploaded_files") -> DataFrame:
+    """Stamp several named sources with lineage and stack them by column name.
+
+    Columns keep their first-appearance order; a column a source lacks is
+    null; a column typed differently across sources is aligned first (mixed
+    numbers to double, other conflicts to text), because Spark would otherwise
+    pick one type and fail at run time. ``batch_time`` is the one batch time
+    string shared by all sources.
+    """
+    if not sources:
+        raise ValueError("no sources to land")
+    order: list[str] = []
+    types: dict[str, list] = {}
+    for _, df in sources:
+        for f in df.schema.fields:
+            if f.name not in types:
+                order.append(f.name)
+                types[f.name] = []
+            types[f.name].append(f.dataType)
+    target = {c: _common_type(ts) for c, ts in types.items()}
+    stamped = []
+    for position, (name, df) in enumerate(sources):
+        cols = [(F.col(f"`{c}`").cast(target[c]) if c in df.columns else F.lit(None).cast(target[c])).alias(c) for c in order]
+        stamped.append(df.select(
+            *cols,
+            F.lit(batch_time).alias("_ingestion_timestamp"),
+            F.lit(source_system).alias("_source_system"),
+            F.lit(name).alias("source_file"),
+            F.lit("bronze").alias("layer"),
+            F.struct(F.lit(position).alias("source"), F.monotonically_increasing_id().alias("i")).alias(ROW_ORDER),
+        ))
+    out = stamped[0]
+    for df in stamped[1:]:
+        out = out.unionByName(df)
+    return out

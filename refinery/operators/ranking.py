@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from refinery.session import work_root
+
 
 def value_ranks(df: DataFrame, value: str, ascending: bool = True, partitions: int | None = None) -> DataFrame:
     """Distinct values of ``value`` with ``rank`` = 1 + rows whose value comes strictly before.
@@ -18,6 +20,7 @@ def value_ranks(df: DataFrame, value: str, ascending: bool = True, partitions: i
     Ties share the lowest rank (SQL ``RANK``). Nulls are not ranked.
     """
     spark = df.sparkSession
+    work_root(spark)
     counts = df.filter(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = F.col(value).asc() if ascending else F.col(value).desc()

@@ -36,9 +36,10 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 
 
 def apply_job_settings(spark: SparkSession) -> SparkSession:
-    """Pin the session settings the jobs' semantics depend on (UTC above all)."""
+    """Pin the session settings the jobs' semantics depend on (UTC above all) and resolve the work folder."""
     for key, value in JOB_SETTINGS.items():
         spark.conf.set(key, value)
+    work_root(spark)
     return spark
 
 
@@ -63,3 +64,4 @@ def work_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unused output folder under the work root for one run of a job."""
     return os.path.join(work_root(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+

@@ -224,3 +224,19 @@ def test_empty_input_gives_typed_empty_tables(spark):
     assert fact.count() == 0 and daily_metrics(fact).count() == 0
     assert entity_summary(fact, clock()).count() == 0
     assert gold_kpis(entity_summary(fact, clock()), clock()).first()["Total_Entities"] == 0
+
+
+def test_union_sources_aligns_types_and_keeps_order(spark):
+    from refinery.operators.landing import union_sources
+
+    a = spark.createDataFrame([(1, "x")], "k long, a string")
+    b = spark.createDataFrame([("7", 2.5)], "k string, b double")
+    c = spark.createDataFrame([(3, 4)], "k int, b long")
+    out = union_sources([("a.csv", a), ("b.csv", b), ("c.csv", c)], T0)
+    assert out.columns[:3] == ["k", "a", "b"]
+    types = dict(out.dtypes)
+    assert types["k"] == "string" and types["b"] == "double"
+    rows = sorted((r["source_file"], r["k"], r["a"], r["b"]) for r in out.collect())
+    assert rows == [("a.csv", "1", "x", None), ("b.csv", "7", None, 2.5), ("c.csv", "3", None, 4.0)]
+    with pytest.raises(ValueError):
+        union_sources([], T0)

@@ -156,3 +156,16 @@ def test_csv_quoting_and_null_tokens(spark):
     rows = decode_rows(typed).orderBy("line_no").collect()
     assert [(r["sale_id"], r["note"], r["amount"]) for r in rows] == [
         ("1", 'say "hi", then\r\nleave', None), ("2", None, None), ("3", " ", "  5 ")]
+
+
+def test_files_are_read_by_extension(spark, tmp_path):
+    from refinery.sources.files import read_uploaded_files
+
+    (tmp_path / "a.CSV").write_bytes(b"Sale_Id,Amount\n1,2.5\n2,NA\n")
+    (tmp_path / "b.xlsx").write_bytes(_xlsx([["sale_id", "NAME"], [5, "Ann"]]))
+    (tmp_path / "notes.txt").write_bytes(b"not a table")
+    rows, report = read_uploaded_files(spark, str(tmp_path))
+    got = sorted((r["sale_id"], r["amount"], r["name"]) for r in rows.collect())
+    assert got == [("1", "2.5", None), ("2", None, None), ("5", None, "Ann")]
+    rep = {r["path"].rsplit("/", 1)[1]: (r["reader"], r["supported"], r["rows_read"]) for r in report.collect()}
+    assert rep == {"a.CSV": ("csv", True, 2), "b.xlsx": ("workbook", True, 1), "notes.txt": (None, False, 0)}
