@@ -58,6 +58,8 @@ def work_root(spark: SparkSession) -> str:
         root = tempfile.mkdtemp(prefix="refinery-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
+    if root.startswith("file:"):
+        root = "/" + root[len("file:"):].lstrip("/")
     return root.rstrip("/")
 
 

@@ -1,8 +1,9 @@
 """Writers for layer outputs and report exports (CSV, JSON Lines, Parquet).
 
 Every writer produces a folder of part files, so writes stay parallel. CSV keeps
-values untrimmed and quotes escaped, and writes nulls as nothing and empty
-strings as ``""`` so the two stay distinguishable. JSON Lines keep null fields.
+values untrimmed and quotes escaped, writes empty strings as ``""`` and nulls
+as ``\\N`` (Spark's reader would turn an unmarked empty field and ``""``
+alike into null), so reading back returns exactly what was written. JSON Lines keep null fields.
 """
 
 from __future__ import annotations
@@ -16,8 +17,7 @@ CSV_OPTIONS = {
     "quote": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": "\\N",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "dateFormat": "yyyy-MM-dd",
     "multiLine": "true",
