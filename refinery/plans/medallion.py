@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from refinery.operators.clean import SilverResult, clean, quality_summary
-from refinery.operators.landing import ROW_ORDER, ingestion_summary, land
+from refinery.operators.landing import ingestion_summary, land
 from refinery.operators.model import (
     daily_metrics, dim_entities, entity_lifetime_value, entity_summary, fact_transactions, gold_kpis,
 )
