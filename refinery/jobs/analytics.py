@@ -56,10 +56,17 @@ def entity_rfm_scores(spark: SparkSession, root: str) -> DataFrame:
     else:
         ref, n = stats["ref"], stats["n"]
     per = per.withColumn("recency_days", F.datediff(F.lit(ref), F.col("_last")).cast("int"))
-    r = value_ranks(per, "recency_days", ascending=False).withColumnRenamed("rank", "_rr")
-    fr = value_ranks(per, "frequency", ascending=True).withColumnRenamed("rank", "_fr")
-    m = value_ranks(per, "monetary", ascending=True).withColumnRenamed("rank", "_mr")
-    out = per.join(r, "recency_days").join(fr, "frequency").join(m, "monetary")
+    measures = per.select(F.explode(F.array(
+        F.struct(F.lit("r").alias("m"), (-F.col("recency_days")).cast("double").alias("v")),
+        F.struct(F.lit("f").alias("m"), F.col("frequency").cast("double").alias("v")),
+        F.struct(F.lit("m").alias("m"), F.col("monetary").cast("double").alias("v")),
+    )).alias("x")).select("x.m", "x.v")
+    ranks = value_ranks(measures, "v", ascending=True, by="m")
+    out = per
+    for measure, key, alias in [("r", -F.col("recency_days"), "_rr"), ("f", F.col("frequency"), "_fr"),
+                                ("m", F.col("monetary"), "_mr")]:
+        r = ranks.filter(F.col("m") == measure).select(F.col("v").alias(f"{alias}_v"), F.col("rank").alias(alias))
+        out = out.join(r, key.cast("double") == r[f"{alias}_v"])
     out = out.select(
         "entity_id", "recency_days", "frequency", "monetary",
         quintile_score("_rr", n).alias("r_score"),

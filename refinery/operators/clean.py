@@ -19,8 +19,9 @@ adaptive skew-join splitting keep a hot key from landing on one task.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import NumericType, StringType, StructType
 
@@ -97,6 +98,12 @@ class SilverResult:
     groups: DataFrame  #: one row per deduplication group: kept row and duplicates
     medians: DataFrame  #: per batch fill values of the imputed columns
     plan: CleanPlan
+    persisted: list = field(default_factory=list)
+
+    def release(self) -> None:
+        """Drop data kept for a run with ``persist``."""
+        for df in self.persisted:
+            df.unpersist()
 
 
 def _neg(schema: StructType, c: str) -> Column:
@@ -139,15 +146,20 @@ def clean(
     date_cols: list[str] | None = None,
     batch_col: str | None = "batch_id",
     batch_bound: int | None = None,
+    persist: bool = False,
 ) -> SilverResult:
     """Clean Bronze rows into Silver rows, per batch.
 
     ``batch_bound`` is a proven upper bound on the number of batches (from the
-    upload manifest); with it the per-batch fill values are broadcast.
+    upload manifest); with it the per-batch fill values are broadcast. With
+    ``persist`` the deduplicated rows are kept (memory, then disk) so that
+    writing Silver and the rejected rows runs the cleaning once; call
+    ``release()`` on the result afterwards.
     """
     if ROW_ORDER not in bronze.columns:
         bronze = bronze.withColumn(ROW_ORDER, F.struct(F.monotonically_increasing_id().alias("i")))
     schema = bronze.schema
+    kept_refs: list[DataFrame] = []
     plan = plan_cleaning(schema, keys, impute_cols, date_cols, batch_col)
     batch = [plan.batch] if plan.batch else []
     body = [c for c in bronze.columns if c != "layer" and c != ROW_ORDER]
@@ -175,6 +187,9 @@ def clean(
             e = flagged[c].eqNullSafe(g[f"_g_{c}"])
             cond = e if cond is None else cond & e
         marked = flagged.join(g, cond, "inner").withColumn("_keep", F.col(ROW_ORDER).eqNullSafe(F.col("_first")))
+        if persist:
+            marked = marked.persist(StorageLevel.MEMORY_AND_DISK)
+            kept_refs.append(marked)
         survivors = marked.filter("_keep")
         dup_rejects = marked.filter(~F.col("_keep")).select(*body, F.lit(DUPLICATE_REASON).alias("reject_reason"))
     else:
@@ -220,7 +235,7 @@ def clean(
     )
     rejected = null_rejects.unionByName(dup_rejects)
     groups_out = groups.select(*group_cols, "_first", (F.col("_rows") - 1).alias("duplicates"))
-    return SilverResult(silver, rejected, flagged, groups_out, medians, plan)
+    return SilverResult(silver, rejected, flagged, groups_out, medians, plan, kept_refs)
 
 
 def impute_report(result: SilverResult, column: str) -> DataFrame:

@@ -4,7 +4,7 @@ A rank over a whole table usually means ``Window.orderBy`` with no partition,
 which moves every row to one task. Here the table is first reduced to its
 distinct values with counts (so a value shared by millions of rows is one row),
 range-partitioned by value, and ranked with per-partition running sums plus
-the offsets of earlier partitions (one small number per partition).
+the offsets of earlier partitions (one small number per partition and group).
 """
 
 from __future__ import annotations
@@ -14,23 +14,29 @@ from pyspark.sql import DataFrame, Window, functions as F
 from refinery.session import work_root
 
 
-def value_ranks(df: DataFrame, value: str, ascending: bool = True, partitions: int | None = None) -> DataFrame:
+def value_ranks(df: DataFrame, value: str, ascending: bool = True, partitions: int | None = None,
+                by: str | None = None) -> DataFrame:
     """Distinct values of ``value`` with ``rank`` = 1 + rows whose value comes strictly before.
 
-    Ties share the lowest rank (SQL ``RANK``). Nulls are not ranked.
+    Ties share the lowest rank (SQL ``RANK``). Nulls are not ranked. With
+    ``by`` the ranks restart for every value of that column (for example one
+    ranking per measure), all in the same pass.
     """
     spark = df.sparkSession
     work_root(spark)
-    counts = df.filter(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+    keys = [by] if by else []
+    counts = df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = F.col(value).asc() if ascending else F.col(value).desc()
-    ranged = counts.repartitionByRange(parts, order).select("*", F.spark_partition_id().alias("_p")).checkpoint()
-    totals = ranged.groupBy("_p").agg(F.sum("_n").alias("_t"))
-    w_off = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_p", F.coalesce(F.sum("_t").over(w_off), F.lit(0)).alias("_off"))
-    w_in = Window.partitionBy("_p").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.select(value, "_p", F.coalesce(F.sum("_n").over(w_in), F.lit(0)).alias("_before"))
-    return local.join(F.broadcast(offsets), "_p").select(value, (F.col("_off") + F.col("_before") + 1).alias("rank"))
+    ranged = counts.repartitionByRange(parts, *[F.col(k).asc() for k in keys], order).select(
+        "*", F.spark_partition_id().alias("_p")).checkpoint()
+    totals = ranged.groupBy(*keys, "_p").agg(F.sum("_n").alias("_t"))
+    w_off = Window.partitionBy(*keys).orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, "_p", F.coalesce(F.sum("_t").over(w_off), F.lit(0)).alias("_off"))
+    w_in = Window.partitionBy("_p", *keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.select(*keys, value, "_p", F.coalesce(F.sum("_n").over(w_in), F.lit(0)).alias("_before"))
+    return local.join(F.broadcast(offsets), [*keys, "_p"]).select(
+        *keys, value, (F.col("_off") + F.col("_before") + 1).alias("rank"))
 
 
 def quintile_score(rank: str, n: int | str) -> F.Column:

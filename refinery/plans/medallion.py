@@ -53,7 +53,7 @@ def run_bronze(spark: SparkSession, lines: DataFrame, uploads: DataFrame, out: s
     bronze = land(lines, uploads)
     path = os.path.join(out, "bronze")
     ordered = bronze.withColumn("_file", F.col("file_id"))
-    write_parquet(ordered.sortWithinPartitions("batch_id", "_file"), path, partition_by=["batch_id", "_file"])
+    write_parquet(ordered, path, partition_by=["batch_id", "_file"])
     written = spark.read.schema(ordered.schema).parquet(path).select(*bronze.columns)
     files, batches = ingestion_summary(written)
     write_parquet(files, os.path.join(out, "ingestion_summary"))
@@ -79,7 +79,7 @@ def run_silver(spark: SparkSession, bronze: DataFrame, out: str, run_time: dt.da
     Valid and invalid rows are filtered from the written Silver table, and an
     empty set is not written.
     """
-    result = clean(bronze, keys=keys, batch_bound=batch_bound)
+    result = clean(bronze, keys=keys, batch_bound=batch_bound, persist=True)
     paths = {k: os.path.join(out, k) for k in ["silver", "silver_valid", "silver_invalid", "silver_rejected", "quality_summary"]}
     write_parquet(result.silver, paths["silver"])
     silver = _reread(spark, paths["silver"])
@@ -94,6 +94,7 @@ def run_silver(spark: SparkSession, bronze: DataFrame, out: str, run_time: dt.da
     else:
         paths.pop("silver_invalid")
     write_parquet(result.rejected, paths["silver_rejected"])
+    result.release()
     batch = "batch_id" if "batch_id" in silver.columns else None
     write_parquet(quality_summary(silver, clock_column(run_time), batch), paths["quality_summary"])
     return SilverOutputs(silver, _reread(spark, paths["silver_rejected"]), _reread(spark, paths["quality_summary"]), result, paths)

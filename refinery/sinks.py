@@ -52,7 +52,14 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataF
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as Parquet, optionally partitioned into folders by columns."""
+    """Write ``df`` as Parquet, optionally partitioned into folders by columns.
+
+    A partitioned write first rebalances rows by the partition columns, so each
+    folder is written by few tasks (few files) while adaptive execution still
+    splits a folder too large for one task and merges tiny ones.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     w = df.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)

@@ -26,9 +26,7 @@ def _norm(v):
     if v is None or v is pd.NaT:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 6) if abs(v) < 1e12 else float(f"{v:.10e}")
+        return None if math.isnan(v) else v
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
     if isinstance(v, dt.datetime):
@@ -59,7 +57,17 @@ def rows_of_pandas(pdf: pd.DataFrame, cols):
 
 
 def _key(row):
-    return tuple((x is None, str(x)) for x in row)
+    return tuple((x is None, str(round(x, 4)) if isinstance(x, float) else str(x)) for x in row)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same_rows(spark_df, duck_df: pd.DataFrame, drop=(), ordered=False):
@@ -70,4 +78,4 @@ def assert_same_rows(spark_df, duck_df: pd.DataFrame, drop=(), ordered=False):
         left, right = sorted(left, key=_key), sorted(right, key=_key)
     assert len(left) == len(right), f"{len(left)} rows vs {len(right)} reference rows"
     for i, (a, b) in enumerate(zip(left, right)):
-        assert a == b, f"row {i} differs:\n spark {a}\n   ref {b}"
+        assert _same(a, b), f"row {i} differs:\n spark {a}\n   ref {b}"

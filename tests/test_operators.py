@@ -169,3 +169,10 @@ def test_files_are_read_by_extension(spark, tmp_path):
     assert got == [("1", "2.5", None), ("2", None, None), ("5", None, "Ann")]
     rep = {r["path"].rsplit("/", 1)[1]: (r["reader"], r["supported"], r["rows_read"]) for r in report.collect()}
     assert rep == {"a.CSV": ("csv", True, 2), "b.xlsx": ("workbook", True, 1), "notes.txt": (None, False, 0)}
+
+
+def test_value_ranks_restart_per_group(spark):
+    rows = [("a", 3.0), ("a", 1.0), ("a", 3.0), ("b", 3.0), ("b", 7.0), ("b", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {(r["g"], r["v"]): r["rank"] for r in value_ranks(df, "v", by="g", partitions=2).collect()}
+    assert got == {("a", 1.0): 1, ("a", 3.0): 2, ("b", 3.0): 1, ("b", 7.0): 2}
