@@ -56,8 +56,12 @@ def dashboard_bundle(spark: SparkSession, silver: DataFrame, out: str, run_time:
     export(fact_transactions(silver).select(*FACT_COLUMNS), fact_path, "parquet")
     fact = spark.read.parquet(fact_path)
     summary = entity_summary(fact, t)
+    # The dimension needs only each row's entity and batch time, both on the fact;
+    # deriving it from the written fact avoids a second cleaning pass.
+    entities = fact.filter(F.col("entity_id") != "UNKNOWN").select(
+        F.col("entity_id").alias("name"), F.col("ingestion_timestamp").alias("_ingestion_timestamp"))
     datasets = {
-        "dim_customers": dim_entities(silver),
+        "dim_customers": dim_entities(entities, entity="name"),
         "mtr_daily": daily_metrics(fact),
         "mtr_clv": entity_lifetime_value(fact),
         "top_sales": reports.top_sales(summary, 20),

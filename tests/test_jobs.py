@@ -69,6 +69,8 @@ def test_dashboard_bundle_exports_eight_datasets(spark, root):
         assert os.path.isdir(os.path.join(m["Export_Location"], name))
     assert m["Top_Sales_Count"] <= 20 and m["Top_Customers_Count"] <= 15
     assert m["Fact_Sales_Rows"] == medallion.fact_transactions(spark, root).count()
+    assert m["Customers"] == medallion.dim_entities(spark, root).count()
+    assert m["Gold_Rows"] == medallion.entity_summary(spark, root).count()
 
 
 def test_approximate_distinct_counts_within_five_percent(spark, root):
