@@ -240,3 +240,25 @@ def test_union_sources_aligns_types_and_keeps_order(spark):
     assert rows == [("a.csv", "1", "x", None), ("b.csv", "7", None, 2.5), ("c.csv", "3", None, 4.0)]
     with pytest.raises(ValueError):
         union_sources([], T0)
+
+
+def test_period_grains_and_semantic_errors(spark):
+    from refinery.operators.semantic import metric_query, model_yaml
+
+    summary = spark.createDataFrame(
+        [("a", 10.0, dt.date(2026, 5, 3)), ("b", 5.0, dt.date(2026, 4, 1)), ("c", 1.0, None)],
+        "entity_id string, Total_Revenue double, First_Seen date")
+    assert [r["period"] for r in sales_by_period(summary, "quarter").collect()] == ["2026Q2"]
+    assert [(r["period"], r["Customer_Count"]) for r in sales_by_period(summary, "year").collect()] == [("2026", 2)]
+    with pytest.raises(ValueError):
+        sales_by_period(summary, "week")
+    daily = spark.createDataFrame([(dt.date(2026, 1, 1), 3, 10.0), (dt.date(2026, 1, 2), 2, 5.0)],
+                                  "metric_date date, daily_active_entities bigint, daily_revenue double")
+    views = {"mtr_daily_metrics": daily}
+    total = metric_query(views, "mtr_daily_metrics", [], ["daily_active_entities", "daily_revenue"]).first()
+    assert (total["daily_active_entities"], total["daily_revenue"]) == (5, 15.0)
+    for bad in [("nope", [], ["daily_revenue"]), ("mtr_daily_metrics", ["entity_id"], []),
+                ("mtr_daily_metrics", [], ["entity_count"])]:
+        with pytest.raises(ValueError):
+            metric_query(views, *bad)
+    assert "name: fct_sales_transactions" in model_yaml()
