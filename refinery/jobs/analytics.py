@@ -454,3 +454,22 @@ def sales_priced_as_of(spark: SparkSession, root: str) -> DataFrame:
         "valid_from", "list_price", "unit_cost",
         (F.col("amount") - F.col("unit_cost") * F.coalesce("quantity", F.lit(1.0))).alias("margin"),
     )
+
+
+def store_weekly_margin(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, cost and margin per store and week (weeks start on Monday) from sales priced as of their date.
+
+    Cost is the product version's unit cost times the quantity (1 when
+    missing); lines whose product has no version valid on the sale date count
+    as unpriced and add no cost.
+    """
+    priced = sales_priced_as_of(spark, root)
+    cost = F.col("unit_cost") * F.coalesce("quantity", F.lit(1.0))
+    agg = priced.groupBy("store_id", F.to_date(F.date_trunc("week", "sale_date")).alias("week_start")).agg(
+        F.sum(F.coalesce("amount", F.lit(0.0))).alias("revenue"),
+        F.coalesce(F.sum(cost), F.lit(0.0)).alias("cost"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("unit_cost").isNull()).alias("unpriced_lines"),
+    )
+    return agg.select("store_id", "week_start", "revenue", "cost", (F.col("revenue") - F.col("cost")).alias("margin"),
+                      "lines", "unpriced_lines")
