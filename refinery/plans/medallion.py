@@ -18,6 +18,7 @@ from refinery.operators.landing import ingestion_summary, land
 from refinery.operators.model import (
     daily_metrics, dim_entities, entity_lifetime_value, entity_summary, fact_transactions, gold_kpis,
 )
+from refinery.operators import roles
 from refinery.sinks import write_parquet
 
 
@@ -138,15 +139,20 @@ GOLD_NAMES = {
 def run_gold(spark: SparkSession, silver: DataFrame, out: str, run_time: dt.datetime,
              entity: str | None = None, date: str | None = None, amount: str | None = None) -> GoldTables:
     """Build and write the Gold tables; the fact is written once and every aggregate reads it."""
-    lazy = build_gold(silver, run_time, entity, date, amount)
+    r = roles.bind_roles(silver.schema, entity, date, amount)
     fact_path = os.path.join(out, GOLD_NAMES["fact"])
-    carry = ["batch_id"] if "batch_id" in silver.columns else []
-    write_parquet(fact_transactions(silver, entity, date, amount, carry=carry), fact_path)
+    carry = (["batch_id"] if "batch_id" in silver.columns else []) + ([r.entity] if r.entity else [])
+    write_parquet(fact_transactions(silver, r.entity, r.date, r.amount, carry=carry), fact_path)
     fact = _reread(spark, fact_path)
     summary = entity_summary(fact, clock_column(run_time))
+    # The dimension needs each row's entity and batch time, both on the written
+    # fact; the carried raw entity tells a missing entity from a real one.
+    known = fact.filter(F.col(f"_{r.entity}").isNotNull()) if r.entity else fact.limit(0)
+    dim = dim_entities(known.select(F.col("entity_id").alias("_entity"), F.col("ingestion_timestamp").alias("_ingestion_timestamp")),
+                       entity="_entity")
     tables = GoldTables(
         fact=fact,
-        dim=lazy.dim,
+        dim=dim,
         daily=daily_metrics(fact),
         ltv=entity_lifetime_value(fact),
         summary=summary,
