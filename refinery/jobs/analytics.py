@@ -473,3 +473,44 @@ def store_weekly_margin(spark: SparkSession, root: str) -> DataFrame:
     )
     return agg.select("store_id", "week_start", "revenue", "cost", (F.col("revenue") - F.col("cost")).alias("margin"),
                       "lines", "unpriced_lines")
+
+
+def member_sales_by_tier(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, transactions and customers per member tier and sale month.
+
+    A customer's tier is that of the smallest-numbered current member whose
+    normalized name equals the customer (as in the member enrichment);
+    customers matching no member fall under 'none', and a member without a
+    tier under 'unknown'. Rows without a sale date are left out.
+    """
+    from refinery.jobs.catalog import member_current_profile
+
+    prof = member_current_profile(spark, root).groupBy(F.col("name").alias("entity_id")).agg(
+        F.min_by(F.struct("tier"), F.col("member_id")).alias("_m"), F.lit(True).alias("_member"))
+    prof = bounded_broadcast(prof)
+    f = common.fact(spark, root).filter(F.col("transaction_date").isNotNull())
+    j = f.join(prof, "entity_id", "left")
+    tier = F.when(F.col("_member").isNull(), F.lit("none")).otherwise(F.coalesce(F.col("_m.tier"), F.lit("unknown")))
+    return j.groupBy(tier.alias("tier"), F.date_format("transaction_date", "yyyy-MM").alias("month")).agg(
+        F.sum("transaction_amount").alias("revenue"),
+        F.count(F.lit(1)).alias("transactions"),
+        F.count_distinct("entity_id").alias("customers"),
+    )
+
+
+def upload_volume_by_source(spark: SparkSession, root: str) -> DataFrame:
+    """Per source system and month of batch time: files, lines landed, lines rejected and the rejected share."""
+    res = common.cleaned(spark, root)
+    b = common.bronze(spark, root)
+    month = F.substring("_ingestion_timestamp", 1, 7)
+    landed = b.groupBy(F.col("_source_system").alias("source_system"), month.alias("month")).agg(
+        F.count_distinct("file_id").alias("files"), F.count(F.lit(1)).alias("lines"))
+    rejected = res.rejected.groupBy(F.col("_source_system").alias("source_system"), month.alias("month")).agg(
+        F.count(F.lit(1)).alias("rejected_lines"))
+    out = landed.join(rejected, landed["source_system"].eqNullSafe(rejected["source_system"])
+                      & landed["month"].eqNullSafe(rejected["month"]), "left").drop(rejected["source_system"]).drop(rejected["month"])
+    return out.select(
+        "source_system", "month", "files", "lines",
+        F.coalesce("rejected_lines", F.lit(0)).alias("rejected_lines"),
+        (F.coalesce("rejected_lines", F.lit(0)) / F.col("lines")).alias("rejected_share"),
+    )
