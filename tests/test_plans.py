@@ -46,3 +46,10 @@ def test_windows_over_rows_are_partitioned(spark, root):
     plan = _plan(analytics.purchase_gap_stats(spark, root))
     windows = [line for line in plan.splitlines() if "Window [" in line]
     assert windows and all("entity_id" in w.split("[", 2)[-1] for w in windows), windows
+
+
+def test_preview_limits_rows_per_file_before_the_shuffle(spark, root):
+    from refinery.jobs import medallion as m
+
+    plan = _plan(m.preview_rows(spark, root))
+    assert "WindowGroupLimit" in plan, plan
