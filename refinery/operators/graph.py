@@ -1,11 +1,10 @@
-"""Connected components of a bipartite node-key graph by iterative min-label propagation.
-
-Nodes linked through a shared key (a phone number, an e-mail address) belong
-together, transitively. Edges stay (node, key) pairs, so a key shared by many
-nodes never expands into all node pairs. Each round pushes the smallest label
-from nodes to their keys and back with two aggregations; the labels are
-checkpointed every round to cut lineage, and rounds continue until no label
-changes, which takes about the graph's diameter in rounds.
+"""Connected components by alternating large-star and small-star steps.
+
+Each step replaces a node's links by links to the smallest node it knows of, first for its larger
+neighbours, then for its smaller ones. Components collapse into stars around their smallest node
+within a logarithmic number of rounds, however long the chains are. A node's smallest neighbour is a
+pre-aggregated minimum, so a node with very many links costs no more than others; links are
+checkpointed every round to cut lineage.
 """
 
 from __future__ import annotations
@@ -15,26 +14,47 @@ from pyspark.sql import DataFrame, functions as F
 from refinery.session import work_root
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """``nodes`` (node) and ``edges`` (node, key) to (node, component, component_size).
+def _large_star(links: DataFrame) -> DataFrame:
+    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    return both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    down = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    least = down.groupBy("a").agg(F.min("b").alias("m"))
+    moved = down.join(least, "a").filter("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return moved.unionByName(least.select("a", F.col("m").alias("b"))).distinct()
+
+
+def link_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """Links between nodes of any orderable type to (node, label): the smallest node reachable.
 
-    The component label is the smallest node (in string order) reachable
-    through shared keys; unlinked nodes are components of size one.
+    Every node that a link names gets one row. Links with a null end and of a node to itself add nothing.
     """
-    work_root(nodes.sparkSession)
-    edges = edges.select("node", "key").distinct().checkpoint()
-    labels = nodes.select("node").distinct().select("node", F.col("node").alias("label")).checkpoint()
+    work_root(links.sparkSession)
+    links = links.select(F.col(a).alias("a"), F.col(b).alias("b")).filter("a != b").distinct().checkpoint()
+    seen = None
     while True:
-        per_key = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("klabel"))
-        pulled = edges.join(per_key, "key").groupBy("node").agg(F.min("klabel").alias("nlabel"))
-        updated = (
-            labels.join(pulled, "node", "left")
-            .select("node", F.col("label").alias("old"), F.least("label", F.coalesce("nlabel", "label")).alias("label"))
-            .checkpoint()
-        )
-        changed = updated.filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = updated.select("node", "label")
-        if changed == 0:
+        state = links.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("a", "b")).alias("x")).first()
+        if state == seen or state["n"] == 0:
             break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "component_size")
+        seen, links = state, _small_star(_large_star(links)).checkpoint()
+    centres = links.select(F.col("b").alias("node")).distinct()
+    return links.select(F.col("a").alias("node"), F.col("b").alias("label")).unionByName(centres.withColumn("label", F.col("node")))
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``nodes`` (node) and ``edges`` (node, key) to (node, component, component_size).
+
+    Nodes that share a key, such as a phone number, belong together, transitively. Edges stay
+    (node, key) pairs, so a key shared by many nodes never expands into all node pairs. The
+    component label is the smallest node reachable; unlinked nodes are components of size one.
+    """
+    # Keys are nodes too, ordered behind all others.
+    vertex = lambda kind, c: F.struct(F.lit(kind).alias("kind"), F.col(c).alias("value"))
+    found = link_components(edges.select(vertex(1, "key").alias("a"), vertex(0, "node").alias("b")).filter("a.value is not null and b.value is not null"))
+    found = found.filter("node.kind = 0").select(F.col("node.value").alias("node"), F.col("label.value").alias("component"))
+    labels = nodes.select("node").distinct().join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select("node", "component", "component_size")
