@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from refinery.llm.columns import SPACE_CLASS, others, word_list
+from refinery.session import fresh_folder
 
 WINDOW = 5
 #: Documents need so many words, and at most such a share of words inside repeated windows.
@@ -94,7 +95,13 @@ def judge(df: DataFrame, key: str, host: str, text: str = "text") -> DataFrame:
 
 
 def clean(df: DataFrame, key: str, host: str, text: str = "text") -> DataFrame:
-    """The kept documents, without their common lines; the columns stay as they are."""
-    rows = judge(df, key, host, text).filter("kept")
-    stay = F.filter(F.split(text, "\n"), lambda x: ~F.coalesce(F.array_contains("common_lines", line_key(x)), F.lit(False)))
-    return rows.withColumn(text, F.when(F.col("common_lines").isNull(), F.col(text)).otherwise(F.array_join(stay, "\n"))).select(*df.columns)
+    """The kept documents, without their common lines; the columns stay as they are.
+
+    The verdicts are written first, so the measures are taken once. Rows that repeat a key must be equal.
+    """
+    path = fresh_folder(df.sparkSession, "verdicts")
+    judge(df, key, host, text).select(F.col(key).alias("_key"), "kept", F.col("common_lines").alias("_common")).write.parquet(path)
+    kept = df.sparkSession.read.parquet(path).filter("kept").dropDuplicates(["_key"])
+    rows = df.join(kept, F.col(key).eqNullSafe(F.col("_key")))
+    stay = F.filter(F.split(text, "\n"), lambda x: ~F.coalesce(F.array_contains("_common", line_key(x)), F.lit(False)))
+    return rows.withColumn(text, F.when(F.col("_common").isNull(), F.col(text)).otherwise(F.array_join(stay, "\n"))).select(*df.columns)
