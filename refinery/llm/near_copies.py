@@ -10,9 +10,10 @@ groups. The work grows with the texts, not with the pairs in a group:
    share one outside their LEAST_SHARED - 1 most frequent n-grams, so texts meet only under those.
    A passage that many otherwise different texts quote brings none of them together.
 4. Under each n-gram all texts are compared with the first one, which joins the large groups.
-5. N-grams whose texts are still in different groups get a prefix tree of the ordered sketches.
-   It is traversed by each text outside the main group, with subtrees left out where what remains
-   of a path can't reach the overlap any more.
+5. Texts that met others and are still in different groups are looked at with their whole sets. Now
+   the bound is exact: they meet only under n-grams outside the most frequent three quarters. Each of
+   these n-grams gets a prefix tree of the ordered sets. It is traversed by each text outside the main
+   group, with subtrees left out where what remains of a path can't reach the overlap any more.
 
 Whatever 4 and 5 propose is compared exactly, on the whole texts.
 """
@@ -37,12 +38,17 @@ SKETCH, LEAST_SHARED = 64, 20
 TREE_TEXTS = 2048
 
 
+def least_whole(n: Column | int):
+    """How many n-grams a set of n shares at least with any similar one."""
+    return F.ceil(n * PERCENT / 100).cast("int") if isinstance(n, Column) else -(-n * PERCENT // 100)
+
+
 def least_shared(n: Column | int):
     """How many n-grams a text's sketch shares at least with that of any similar text; n: the size of its set."""
     whole = SKETCH * PERCENT // 100  # up to here, similar texts have their whole sets as sketches
     if isinstance(n, Column):
-        return F.when(n <= whole, F.ceil(n * PERCENT / 100)).otherwise(LEAST_SHARED)
-    return -(-n * PERCENT // 100) if n <= whole else LEAST_SHARED
+        return F.when(n <= whole, least_whole(n)).otherwise(LEAST_SHARED)
+    return least_whole(n) if n <= whole else LEAST_SHARED
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,6 +65,13 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(columns, names=["key", "n", "one", "two", "low"])
 
 
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, len(batch), 256):
+            part = batch.slice(at, 256)
+            yield pa.RecordBatch.from_arrays([part.column(0), as_longs(shingle_sets(map(lambda x: x.as_py(), part.column(1)), WORDS))], names=["key", "grams"])
+
+
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         held = []
@@ -85,15 +98,15 @@ def build_tree(sketches: list[list[int]]) -> dict:
     return root
 
 
-def overlapping(tree: dict, values: list[int], least: int) -> list[int]:
-    """Who in the tree shares at least so many values with an ascending list."""
+def overlapping(tree: dict, values: list[int], least: int) -> list[tuple[int, int]]:
+    """Who in the tree shares at least so many values with an ascending list, and how many."""
     found, ways = [], [(tree, 0, 0)]
     while ways:
         node, at, shared = ways.pop()
         for v, below in node.items():
             if v is None:
                 if shared >= least:
-                    found += below
+                    found += [(who, shared) for who in below]
                 continue
             i = at
             while i < len(values) and values[i] < v:
@@ -105,13 +118,13 @@ def overlapping(tree: dict, values: list[int], least: int) -> list[int]:
 
 
 def _tree_pairs(group: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of texts in different groups whose sketches overlap enough, among the texts of one n-gram."""
+    """Texts in different groups whose sets overlap enough, among the texts of one n-gram; one pair for a text and a group."""
     group = group.drop_duplicates("key")
-    keys, labels, low = group["key"].tolist(), group["label"].tolist(), [sorted(x.tolist()) for x in group["low"]]
-    tree = build_tree(low)
-    pairs = {(min(keys[i], keys[j]), max(keys[i], keys[j]))
-             for i in np.flatnonzero(group["probe"].to_numpy()) for j in overlapping(tree, low[i], least_shared(int(group["n"].iloc[i]))) if labels[i] != labels[j]}
-    return pd.DataFrame(sorted(pairs), columns=["a", "b"], dtype="int64")
+    keys, labels, held, n = group["key"].tolist(), group["label"].tolist(), [x.tolist() for x in group["held"]], group["n"].tolist()
+    tree = build_tree(held)
+    pairs = {(i, labels[j]): (keys[i], keys[j]) for i in np.flatnonzero(group["probe"].to_numpy()).tolist()
+             for j, both in overlapping(tree, held[i], least_whole(n[i])) if labels[i] != labels[j] and 100 * both >= PERCENT * (n[i] + n[j] - both)}
+    return pd.DataFrame(sorted(set(pairs.values())), columns=["a", "b"], dtype="int64")
 
 
 def near_copy_groups(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -163,15 +176,29 @@ def near_copy_groups(df: DataFrame, key: str = "doc_id", text: str = "text") ->
     links = written(linked(pairs.filter(alike).select("a", "b")), "links")
     groups = written(link_components(links), "labels")
 
-    # What one comparison with the first text left apart goes through prefix trees.
-    labelled = met.join(groups, met["key"] == groups["node"], "left").select(met["*"], F.coalesce("label", "key").alias("label"))
-    apart = labelled.groupBy("gram").agg(F.min("label").alias("least"), F.max("label").alias("most")).filter("least != most").select("gram")
-    hubs = labelled.filter("key = hub").select("gram", F.col("label").alias("main"))
-    rest = labelled.join(apart, "gram").join(hubs, "gram").join(low, "key")
-    rest = rest.withColumn("probe", F.col("label") != F.col("main")).withColumn("trees", F.ceil(F.col("texts") / TREE_TEXTS))
+    def label(rows: DataFrame) -> DataFrame:
+        return rows.join(groups, rows["key"] == groups["node"], "left").select(rows["*"], F.coalesce("label", "key").alias("label"))
+
+    def apart(rows: DataFrame) -> DataFrame:
+        """The n-grams under which different groups meet."""
+        found = rows.groupBy("gram").agg(F.min("label").alias("least_label"), F.max("label").alias("most_label"), F.count(F.lit(1)).alias("texts"), F.bit_xor(F.xxhash64("key")).alias("who"))
+        return found.filter("least_label != most_label").groupBy("who", "texts", "least_label").agg(F.min("gram").alias("gram"))
+
+    # Texts that one comparison with the first one left apart meet again with their whole sets.
+    labelled = label(met.select("gram", "key"))
+    left = labelled.join(apart(labelled).select("gram"), "gram", "left_semi").select("key").distinct()
+    sets = written(bodies.join(left, "key", "left_semi").mapInArrow(_sets, "key long, grams array<long>"), "sets")
+    grams = sets.select("key", F.size("grams").alias("n"), F.explode("grams").alias("gram"))
+    common = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("texts")).filter("texts > 1")
+    place = F.shiftleft(F.least("texts", F.lit(2**15 - 1).cast("long")), 48).bitwiseOR(F.shiftrightunsigned("gram", 16))  # rare ones first
+    ordered = grams.join(common, "gram").groupBy("key", "n").agg(F.array_sort(F.collect_list(place)).alias("held"))
+    ordered = written(label(ordered.filter(F.size("held") >= least_whole(F.col("n")))), "ordered")
+    meeting = written(ordered.select("key", "label", F.explode(F.slice("held", F.lit(1), F.size("held") - least_whole(F.col("n")) + 1)).alias("gram")), "meetings")
+    rest = meeting.join(apart(meeting), "gram").join(ordered.drop("label"), "key")
+    rest = rest.withColumn("probe", F.col("label") != F.col("least_label")).withColumn("trees", F.ceil(F.col("texts") / TREE_TEXTS))
     own = F.pmod(F.xxhash64("key"), F.col("trees"))
     rest = rest.withColumn("tree", F.explode(F.when(F.col("probe"), F.sequence(F.lit(0).cast("long"), F.col("trees") - 1)).otherwise(F.array(own))))
-    pairs = rest.select("gram", "tree", "key", "n", "label", "probe", "low").groupBy("gram", "tree").applyInPandas(_tree_pairs, "a long, b long")
+    pairs = rest.select("gram", "tree", "key", "n", "label", "probe", "held").groupBy("gram", "tree").applyInPandas(_tree_pairs, "a long, b long")
     more = written(linked(pairs.distinct()), "links")
     if not more.isEmpty():
         groups = written(link_components(links.unionByName(more)), "labels")
