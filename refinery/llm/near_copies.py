@@ -117,13 +117,35 @@ def overlapping(tree: dict, values: list[int], least: int) -> list[tuple[int, in
     return found
 
 
+def _parities(values: np.ndarray) -> np.ndarray:
+    """Of a set, the parity of how many values fall into each of 1024 classes, as 16 integers.
+
+    Two sets differ in at least as many values as their parities do.
+    """
+    return np.packbits((np.bincount(values & 1023, minlength=1024) & 1).astype(bool)).view(np.uint64)
+
+
 def _tree_pairs(group: pd.DataFrame) -> pd.DataFrame:
-    """Texts in different groups whose sets overlap enough, among the texts of one n-gram; one pair for a text and a group."""
+    """Similar texts in different groups, among the texts of one n-gram; one pair for a text and a group."""
     group = group.drop_duplicates("key")
-    keys, labels, held, n = group["key"].tolist(), group["label"].tolist(), [x.tolist() for x in group["held"]], group["n"].tolist()
-    tree = build_tree(held)
-    pairs = {(i, labels[j]): (keys[i], keys[j]) for i in np.flatnonzero(group["probe"].to_numpy()).tolist()
-             for j, both in overlapping(tree, held[i], least_whole(n[i])) if labels[i] != labels[j] and 100 * both >= PERCENT * (n[i] + n[j] - both)}
+    keys, labels, n = (group[c].to_numpy() for c in ("key", "label", "n"))
+    parities = np.array([_parities(x) for x in group["held"]])
+    hopeful = {}
+    for i in np.flatnonzero(group["probe"].to_numpy()):
+        differ = np.bitwise_count(parities ^ parities[i]).sum(1)
+        others = np.flatnonzero((labels != labels[i]) & ((100 + PERCENT) * differ <= (100 - PERCENT) * (n + n[i])))
+        if len(others):
+            hopeful[i] = others
+    pairs = {}
+    if hopeful:
+        inside = np.unique(np.concatenate(list(hopeful.values())))
+        held = group["held"].to_numpy()
+        tree = build_tree([held[j].tolist() for j in inside])
+        for i in hopeful:
+            for at, both in overlapping(tree, held[i].tolist(), least_whole(int(n[i]))):
+                j = inside[at]
+                if labels[i] != labels[j] and 100 * both >= PERCENT * (n[i] + n[j] - both):
+                    pairs[i, labels[j]] = (keys[i], keys[j])
     return pd.DataFrame(sorted(set(pairs.values())), columns=["a", "b"], dtype="int64")
 
 
