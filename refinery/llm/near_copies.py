@@ -125,28 +125,36 @@ def _parities(values: np.ndarray) -> np.ndarray:
     return np.packbits((np.bincount(values & 1023, minlength=1024) & 1).astype(bool)).view(np.uint64)
 
 
-def _tree_pairs(group: pd.DataFrame) -> pd.DataFrame:
-    """Similar texts in different groups, among the texts of one n-gram; one pair for a text and a group."""
-    group = group.drop_duplicates("key")
-    keys, labels, n = (group[c].to_numpy() for c in ("key", "label", "n"))
-    parities = np.array([_parities(x) for x in group["held"]])
+def _tree_pairs(rows: pd.DataFrame) -> pd.DataFrame:
+    """Similar texts in different groups, among the texts of each n-gram; one pair for a text and a group."""
+    rows = rows.sort_values(["gram", "tree", "key"])
+    parities = np.array([_parities(x) for x in rows["held"]])
+    changes = np.flatnonzero((np.diff(rows["gram"]) != 0) | (np.diff(rows["tree"]) != 0)) + 1
+    columns = [rows[c].to_numpy() for c in ("key", "label", "n", "probe", "held")]
+    found: set[tuple[int, int]] = set()
+    for a, b in zip([0, *changes], [*changes, len(rows)], strict=True):
+        found |= _pairs(parities[a:b], *[c[a:b] for c in columns])
+    return pd.DataFrame(sorted(found), columns=["a", "b"], dtype="int64")
+
+
+def _pairs(parities: np.ndarray, keys: np.ndarray, labels: np.ndarray, n: np.ndarray, probe: np.ndarray, held: np.ndarray) -> set[tuple[int, int]]:
     hopeful = {}
-    for i in np.flatnonzero(group["probe"].to_numpy()):
+    for i in np.flatnonzero(probe):
         differ = np.bitwise_count(parities ^ parities[i]).sum(1)
         others = np.flatnonzero((labels != labels[i]) & ((100 + PERCENT) * differ <= (100 - PERCENT) * (n + n[i])))
         if len(others):
             hopeful[i] = others
+    if not hopeful:
+        return set()
     pairs = {}
-    if hopeful:
-        inside = np.unique(np.concatenate(list(hopeful.values())))
-        held = group["held"].to_numpy()
-        tree = build_tree([held[j].tolist() for j in inside])
-        for i in hopeful:
-            for at, both in overlapping(tree, held[i].tolist(), least_whole(int(n[i]))):
-                j = inside[at]
-                if labels[i] != labels[j] and 100 * both >= PERCENT * (n[i] + n[j] - both):
-                    pairs[i, labels[j]] = (keys[i], keys[j])
-    return pd.DataFrame(sorted(set(pairs.values())), columns=["a", "b"], dtype="int64")
+    inside = np.unique(np.concatenate(list(hopeful.values())))
+    tree = build_tree([held[j].tolist() for j in inside])
+    for i in hopeful:
+        for at, both in overlapping(tree, held[i].tolist(), least_whole(int(n[i]))):
+            j = inside[at]
+            if labels[i] != labels[j] and 100 * both >= PERCENT * (n[i] + n[j] - both):
+                pairs[i, labels[j]] = (int(keys[i]), int(keys[j]))
+    return set(pairs.values())
 
 
 def near_copy_groups(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -220,7 +228,10 @@ def near_copy_groups(df: DataFrame, key: str = "doc_id", text: str = "text") ->
     rest = rest.withColumn("probe", F.col("label") != F.col("least_label")).withColumn("trees", F.ceil(F.col("texts") / TREE_TEXTS))
     own = F.pmod(F.xxhash64("key"), F.col("trees"))
     rest = rest.withColumn("tree", F.explode(F.when(F.col("probe"), F.sequence(F.lit(0).cast("long"), F.col("trees") - 1)).otherwise(F.array(own))))
-    pairs = rest.select("gram", "tree", "key", "n", "label", "probe", "held").groupBy("gram", "tree").applyInPandas(_tree_pairs, "a long, b long")
+    # Most n-grams have few texts; a Python call takes many n-grams.
+    rest = written(rest.select("gram", "tree", "key", "n", "label", "probe", "held"), "trees")
+    calls = -(-rest.count() // TREE_TEXTS) or 1
+    pairs = rest.groupBy(F.pmod(F.xxhash64("gram", "tree"), F.lit(calls)).alias("call")).applyInPandas(_tree_pairs, "a long, b long")
     more = written(linked(pairs.distinct()), "links")
     if not more.isEmpty():
         groups = written(link_components(links.unionByName(more)), "labels")
