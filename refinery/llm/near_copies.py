@@ -21,6 +21,7 @@ Whatever 4 and 5 propose is compared exactly, on the whole texts.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -85,35 +86,47 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0).filter(mask), batch.column(1).filter(mask)], names=["a", "b"])
 
 
-def build_tree(sketches: list[list[int]]) -> dict:
-    """A prefix tree of ascending lists. Each node maps the next value to (child, longest way down); None: who ends there."""
-    root: dict = {}
-    for who, values in enumerate(sketches):
-        node = root
-        for i, v in enumerate(values):
-            child, deep = node.get(v, ({}, 0))
-            node[v] = (child, max(deep, len(values) - i))
-            node = child
-        node.setdefault(None, []).append(who)
-    return root
+def build_tree(sets: list[np.ndarray]) -> list[tuple[np.ndarray, list[int], int, list[int]]]:
+    """A prefix tree of ascending arrays of positive integers, the root first.
 
-
-def overlapping(tree: dict, values: list[int], least: int) -> list[tuple[int, int]]:
-    """Who in the tree shares at least so many values with an ascending list, and how many."""
-    found, ways = [], [(tree, 0, 0)]
+    A node has the values that all below it share next, who ends there, the longest way further down,
+    and its children.
+    """
+    order = sorted(range(len(sets)), key=lambda i: sets[i].astype(">i8").tobytes())
+    nodes: list[tuple[np.ndarray, list[int], int, list[int]]] = []
+    ways = [(order, 0, None)]
+    while ways:
+        members, at, parent = ways.pop()
+        first, last = sets[members[0]], sets[members[-1]]
+        short = min(len(first), len(last))
+        differ = np.flatnonzero(first[at:short] != last[at:short])
+        end = at + int(differ[0]) if len(differ) else short
+        if parent is not None:
+            nodes[parent][3].append(len(nodes))
+        ends = [i for i in members if len(sets[i]) == end]
+        nodes.append((first[at:end], ends, max(len(sets[i]) for i in members) - end, []))
+        for _, below in groupby((i for i in members if len(sets[i]) > end), key=lambda i: sets[i][end]):
+            ways.append((list(below), end, len(nodes) - 1))
+    return nodes
+
+
+def overlapping(tree: list[tuple[np.ndarray, list[int], int, list[int]]], values: np.ndarray, least: int) -> list[tuple[int, int]]:
+    """Who in the tree shares at least so many values with an ascending array, and how many."""
+    found, ways = [], [(0, 0, 0)]
     while ways:
         node, at, shared = ways.pop()
-        for v, below in node.items():
-            if v is None:
-                if shared >= least:
-                    found += [(who, shared) for who in below]
-                continue
-            i = at
-            while i < len(values) and values[i] < v:
-                i += 1
-            hit = i < len(values) and values[i] == v
-            if shared + min(below[1], len(values) - i) >= least:
-                ways.append((below[0], i + hit, shared + hit))
+        path, ends, longest, children = tree[node]
+        if shared + min(len(path) + longest, len(values) - at) < least:
+            continue
+        if len(path):
+            places = np.searchsorted(values, path)
+            inside = places < len(values)
+            shared += int((values[places[inside]] == path[inside]).sum())
+            at = int(np.searchsorted(values, path[-1], "right"))
+        if shared >= least:
+            found += [(who, shared) for who in ends]
+        if shared + min(longest, len(values) - at) >= least:
+            ways += [(child, at, shared) for child in children]
     return found
 
 
@@ -148,9 +161,9 @@ def _pairs(parities: np.ndarray, keys: np.ndarray, labels: np.ndarray, n: np.nda
         return set()
     pairs = {}
     inside = np.unique(np.concatenate(list(hopeful.values())))
-    tree = build_tree([held[j].tolist() for j in inside])
+    tree = build_tree([held[j] for j in inside])
     for i in hopeful:
-        for at, both in overlapping(tree, held[i].tolist(), least_whole(int(n[i]))):
+        for at, both in overlapping(tree, held[i], least_whole(int(n[i]))):
             j = inside[at]
             if labels[i] != labels[j] and 100 * both >= PERCENT * (n[i] + n[j] - both):
                 pairs[i, labels[j]] = (int(keys[i]), int(keys[j]))
