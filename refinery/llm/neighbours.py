@@ -78,6 +78,7 @@ def _nearest(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
     ids, asked = rows["id"].to_numpy(), queries["id"].to_numpy()
     a, b = _matrix(queries["vector"]), _matrix(rows["vector"])
     scores = (a @ b.T) / np.outer(np.linalg.norm(a, axis=1), np.linalg.norm(b, axis=1))
+    scores = np.round(scores, 12)  # equal vectors tie, whatever order their products were summed in
     scores[asked[:, None] == ids] = -np.inf
     best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
     found = pd.DataFrame({"query": np.repeat(asked, best.shape[1]), "id": ids[best].ravel(), "score": np.take_along_axis(scores, best, 1).ravel()})
