@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from refinery.functions.dates import parse_timestamp
 from refinery.functions.joins import bounded_broadcast
-from refinery.functions.numbers import parse_number
+from refinery.functions.numbers import clean_double, parse_number
 from refinery.functions.rules import EMAIL_PATTERN
 from refinery.functions.text import is_blank, normalize_text, strip_unicode
 from refinery.jobs import common
@@ -441,7 +441,7 @@ def sales_priced_as_of(spark: SparkSession, root: str) -> DataFrame:
         "file_id", "row_no", "batch_id", "sale_id", "store_id", "product_id", "sale_date", "amount", "quantity")
     hist = product_price_history(spark, root).select(
         F.col("product_id").alias("_pid"), "valid_from", "valid_to",
-        parse_number(F.col("price")).alias("list_price"), F.col("cost").alias("unit_cost"))
+        parse_number(F.col("price")).alias("list_price"), clean_double(F.col("cost")).alias("unit_cost"))
     hist = bounded_broadcast(hist)
     cond = (
         (s["product_id"] == hist["_pid"])

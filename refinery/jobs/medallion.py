@@ -20,6 +20,7 @@ from refinery.operators.model import (
 )
 from refinery.plans.medallion import clock_column, layer_counts, run_bronze, run_clock, run_gold, run_silver
 from refinery.session import fresh_folder
+from refinery.sinks import write_parquet
 from refinery.sources.tables import read_lines
 
 
@@ -33,9 +34,13 @@ def bronze_landing(spark: SparkSession, root: str) -> DataFrame:
     return res.bronze.select(*BRONZE_COLUMNS)
 
 
-def ingestion_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Per landed sales file: rows, columns, column names, batch time, source system."""
-    files, _ = summarize_ingestion(common.bronze(spark, root))
+def ingestion_summary(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Per landed sales file: rows, columns, column names, batch time, source system.
+
+    The totals of each batch are written to ``batch_totals`` below ``out`` (a fresh folder if not given).
+    """
+    files, batches = summarize_ingestion(common.bronze(spark, root))
+    write_parquet(batches, os.path.join(out or fresh_folder(spark, "ingestion_summary"), "batch_totals"))
     return files
 
 
@@ -148,9 +153,14 @@ REJECTED_COLUMNS = [
 ]
 
 
-def silver_rejected_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Every Bronze row Silver drops, unchanged, with the reason (null key or duplicate)."""
-    return common.cleaned(spark, root).rejected.select(*REJECTED_COLUMNS)
+def silver_rejected_rows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every Bronze row Silver drops, unchanged, with the reason (null key or duplicate).
+
+    They are written to ``rejected`` below ``out``, the folder of the Silver outputs (a fresh one if not given).
+    """
+    path = os.path.join(out or fresh_folder(spark, "silver_cleaning"), "rejected")
+    write_parquet(common.cleaned(spark, root).rejected.select(*REJECTED_COLUMNS), path)
+    return spark.read.parquet(path)
 
 
 def reason_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -230,9 +240,12 @@ def gold_modeling(spark: SparkSession, root: str) -> DataFrame:
     return tables.summary
 
 
-def all_layers_batch_run(spark: SparkSession, root: str) -> DataFrame:
-    """Land, clean and model every batch in one job, writing each layer; row counts per batch."""
-    out = fresh_folder(spark, "all_layers")
+def all_layers_batch_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Land, clean and model every batch in one job, writing each layer below ``out``; row counts per batch.
+
+    Without ``out`` the layers go to a fresh folder.
+    """
+    out = out or fresh_folder(spark, "all_layers")
     t = run_clock()
     upl = common.uploads(spark, root)
     b = run_bronze(spark, read_lines(spark, root, "receipts"), upl, os.path.join(out, "bronze_layer"))

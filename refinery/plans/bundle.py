@@ -19,7 +19,7 @@ from refinery.operators.model import (
     FACT_COLUMNS, daily_metrics, dim_entities, entity_lifetime_value, entity_summary, fact_transactions,
 )
 from refinery.plans.medallion import clock_column
-from refinery.sinks import export, write_json_lines
+from refinery.sinks import export, read_csv, write_json_lines
 
 #: Exported datasets of the bundle: name, format, and what they hold.
 BUNDLE_EXPORTS = [
@@ -74,10 +74,7 @@ def dashboard_bundle(spark: SparkSession, silver: DataFrame, out: str, run_time:
     for name, df in datasets.items():
         path = os.path.join(out, name)
         export(df, path, formats[name])
-        reader = spark.read.format(formats[name])
-        if formats[name] == "csv":
-            reader = reader.option("header", "true")
-        counts[name] = reader.load(path).count() if formats[name] != "parquet" else spark.read.parquet(path).count()
+        counts[name] = (read_csv(spark, path, df.schema) if formats[name] == "csv" else spark.read.format(formats[name]).load(path)).count()
     totals = summary.agg(
         F.count(F.lit(1)).alias("n"), F.sum("Total_Revenue").alias("rev"), F.avg("Average_Transaction").alias("avg")
     ).first()

@@ -50,6 +50,7 @@ def reader_for(file_name):
 # ---- CSV --------------------------------------------------------------------------------------
 
 def _csv_records(content: bytes):
+    csv.field_size_limit(max(len(content), csv.field_size_limit()))  # a note may be of any length
     text = content.decode("utf-8")
     if text.startswith("\ufeff"):
         text = text[1:]
@@ -145,25 +146,34 @@ HEADER_SCHEMA = StructType([
 ])
 
 
+#: Decoded rows handed to Spark at once.
+CHUNK_ROWS = 10_000
+
+
+def _file_rows(reader: str, content: bytes) -> list[list[str | None]]:
+    """All records of one file in the order of the sales columns; none if any part of it can't be decoded."""
+    try:
+        rows = _records(reader, content)
+        first = next(rows, None)
+        if first is None:
+            return []
+        header = [("" if h is None else str(h)).lower() for h in first[1]]
+        pos = {}
+        for i, h in enumerate(header):
+            pos.setdefault(h, i)
+        idx = [pos.get(c) for c in SALES_COLUMNS]
+        return [[values[i] if i is not None and i < len(values) else None for i in idx] for values, _ in rows]
+    except Exception:  # whatever a damaged file makes the decoders raise concerns that file alone
+        return []
+
+
 def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        out = []
         for file_id, reader, content in zip(batch["file_id"], batch["reader"], batch["content"]):
-            try:
-                rows = _records(reader, bytes(content))
-                first = next(rows, None)
-                if first is None:
-                    continue
-                header = [("" if h is None else str(h)).lower() for h in first[1]]
-                pos = {}
-                for i, h in enumerate(header):
-                    pos.setdefault(h, i)
-                idx = [pos.get(c) for c in SALES_COLUMNS]
-                for line_no, (values, _) in enumerate(rows):
-                    out.append([int(file_id), line_no] + [values[i] if i is not None and i < len(values) else None for i in idx])
-            except (UnicodeDecodeError, zipfile.BadZipFile, KeyError, ValueError, ElementTree.ParseError, csv.Error):
-                continue
-        yield pd.DataFrame(out, columns=DECODED_SCHEMA.fieldNames())
+            rows = _file_rows(reader, bytes(content))
+            for at in range(0, len(rows), CHUNK_ROWS):
+                out = [[int(file_id), at + i, *row] for i, row in enumerate(rows[at : at + CHUNK_ROWS])]
+                yield pd.DataFrame(out, columns=DECODED_SCHEMA.fieldNames())
 
 
 def _headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -174,7 +184,7 @@ def _headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 first = next(_records(reader, bytes(content)), None)
                 header = [] if first is None else [("" if h is None else str(h)) for h in first[1]]
                 out.append([int(file_id), header, "yes"])
-            except (UnicodeDecodeError, zipfile.BadZipFile, KeyError, ValueError, ElementTree.ParseError, csv.Error):
+            except Exception:  # as above
                 out.append([int(file_id), [], "no"])
         yield pd.DataFrame(out, columns=HEADER_SCHEMA.fieldNames())
 
