@@ -14,7 +14,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from refinery.llm.tokens import WordEncoder, default_tokenizer
+from refinery.llm.tokens import default_tokenizer, encoder
 from refinery.session import fresh_folder
 
 CAPACITY = 4096
@@ -59,12 +59,12 @@ def tokenized(df: DataFrame, key: str, text: str, tokenizer: str, capacity: int
     unsigned 32-bit integers). A null text counts as empty.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        words = encoder(tokenizer)
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
                 rows = []
-                for who, ids in zip(part.column(0).to_pylist(), encoder.encode(part.column(1).to_pylist()), strict=True):
+                for who, ids in zip(part.column(0).to_pylist(), words.encode(part.column(1).to_pylist()), strict=True):
                     ids += END_ID.to_bytes(4, "little")
                     for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                         cut = ids[start : start + 4 * capacity]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import os
 from collections.abc import Iterator
 
@@ -10,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 #: Words whose ids a worker keeps at hand at most.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 800_000
 
 
 class WordEncoder:
@@ -58,6 +59,12 @@ class WordEncoder:
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
+@functools.cache
+def encoder(path: str) -> WordEncoder:
+    """The encoder of a tokenizer file, which keeps its words from task to task in the same worker."""
+    return WordEncoder(path)
+
+
 def default_tokenizer() -> str:
     """The path of the word tokenizer in $TOKENIZER_DIR."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -68,10 +75,10 @@ def token_ids(df: DataFrame, key: str = "doc_id", text: str = "text", tokenizer:
     path = tokenizer or default_tokenizer()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(path)
+        words = encoder(path)
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(encoder.encode(part.column(1).to_pylist()), pa.binary())], names=[key, "ids"])
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(words.encode(part.column(1).to_pylist()), pa.binary())], names=[key, "ids"])
 
     return df.select(key, text).mapInArrow(run, f"`{key}` {df.schema[key].dataType.simpleString()}, ids binary")
