@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from refinery.llm.columns import SPACE_CLASS, others, word_list
+from refinery.llm.columns import SPACE_CLASS, SPACES, others, word_list
 from refinery.session import fresh_folder
 
 WINDOW = 5
+SYMBOLS = "#*$%&|<>"
 #: Documents need so many words, and at most such a share of words inside repeated windows.
 LEAST_WORDS, MOST_REPEATED = 10, 0.20
 #: A line is common on a host if more documents hold it than both this number and this share of the host's documents.
@@ -25,8 +26,10 @@ def with_text_measures(df: DataFrame, text: str = "text") -> DataFrame:
     """
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     body = F.coalesce(F.col(text), F.lit(""))
-    lines = F.filter(F.split(body, "\n"), lambda x: x.rlike(rf"[^\x20\x09-\x0D]"))
-    rows = df.select(*others(df, *names), F.transform(word_list(F.col(text)), lambda w: F.xxhash64(w)).alias("_words"), lines.alias("_lines"))
+    lines = F.filter(F.split(body, "\n"), lambda x: F.btrim(x, F.lit(SPACES)) != "")
+    # The split words are a column of their own, so that each text is split once.
+    rows = df.select(*others(df, *names), body.alias("_body"), word_list(F.col(text)).alias("_split"), lines.alias("_lines"))
+    rows = rows.withColumns({"_words": F.transform("_split", lambda w: F.xxhash64(w)), "word_chars": F.length(F.array_join("_split", "")).cast("long")})
     grams = F.transform(
         F.sequence(F.lit(0), F.size("_words") - WINDOW),
         lambda i: F.xxhash64(*[F.get("_words", i + k) for k in range(WINDOW)]),
@@ -43,22 +46,28 @@ def with_text_measures(df: DataFrame, text: str = "text") -> DataFrame:
         lambda a, i: F.struct((a["n"] + i + WINDOW - F.greatest(a["end"], i)).alias("n"), (i + WINDOW).alias("end")),
         lambda a: a["n"],
     )
+    plain = F.col("_body")
+    for symbol in SYMBOLS:
+        plain = F.replace(plain, F.lit(symbol), F.lit(""))
     n_words, repeated = F.size("_words").cast("long"), F.coalesce(covered, F.lit(0)).cast("long")
     rows = rows.withColumns({
         "n_words": n_words,
-        "word_chars": F.length(F.regexp_replace(body, f"{SPACE_CLASS}+", "")).cast("long"),
-        "n_symbols": F.length(F.regexp_replace(body, "[^#*$%&|<>]+", "")).cast("long"),
+        "n_symbols": (F.octet_length("_body") - F.octet_length(plain)).cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
         "n_repeat_words": repeated,
     })
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > round(100 * MOST_REPEATED) * F.col("n_words"))
-    return rows.withColumn("base_failed", failed).drop("_words", "_lines", "_grams", "_sorted")
+    return rows.withColumn("base_failed", failed).drop("_body", "_split", "_words", "_lines", "_grams", "_sorted")
+
+
+def _plain_line(line: Column) -> Column:
+    """A line in lower case, with 0 for each number and one blank between words."""
+    return F.btrim(F.regexp_replace(F.regexp_replace(F.lower(line), f"{SPACE_CLASS}+", " "), "[0-9]+", "0"))
 
 
 def line_key(line: Column) -> Column:
     """A hash of a line without regard to case, digits and white space; null if it has no word."""
-    plain = F.regexp_replace(F.regexp_replace(F.lower(line), f"{SPACE_CLASS}+", " "), "[0-9]+", "0")
-    plain = F.btrim(plain)
+    plain = _plain_line(line)
     return F.when(plain != "", F.xxhash64(plain))
 
 
@@ -70,10 +79,13 @@ def common_lines(df: DataFrame, key: str, host: str, text: str = "text") -> Data
     without a host count as one host. A repeated key counts as one document.
     """
     site = F.xxhash64(F.col(host))
-    lines = F.transform(F.split(F.coalesce(F.col(text), F.lit("")), "\n"), lambda x: F.struct(
-        line_key(x).alias("line"), F.size(F.split(F.btrim(x), f"{SPACE_CLASS}+")).alias("words")))
-    held = df.select(F.col(key).alias("_key"), site.alias("_site"), F.explode(lines).alias("l")).select("_key", "_site", "l.*").filter("line is not null")
-    held = held.groupBy("_key", "_site", "line").agg(F.sum("words").alias("words"))
+    lines = F.explode(F.split(F.coalesce(F.col(text), F.lit("")), "\n"))
+    held = df.select(F.col(key).alias("_key"), site.alias("_site"), lines.alias("line")).withColumn("line", _plain_line(F.col("line"))).filter("line != ''")
+    held = held.select("_key", "_site", F.xxhash64("line").alias("line"), F.size(F.split("line", " ")).alias("words"))
+    # Hashes and counts only; written, as both the counting and the lookup read them.
+    path = fresh_folder(df.sparkSession, "lines")
+    held.groupBy("_key", "_site", "line").agg(F.sum("words").alias("words")).write.parquet(path)
+    held = df.sparkSession.read.parquet(path)
     docs = df.groupBy(site.alias("_site")).agg(F.count(F.lit(1)).alias("docs"))
     common = held.groupBy("_site", "line").agg(F.count(F.lit(1)).alias("held_by"), F.min("_key").alias("first"))
     common = common.filter(F.col("held_by") > COMMON_DOCS).join(docs, "_site").filter(F.col("held_by") > COMMON_SHARE * F.col("docs"))
