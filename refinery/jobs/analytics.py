@@ -403,11 +403,10 @@ def approx_amount_percentiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_top_entities(spark: SparkSession, root: str) -> DataFrame:
-    """The twenty customers with the most transactions, from bounded-memory Misra-Gries summaries."""
+    """The twenty customers with the most transactions, estimated in bounded memory."""
     f = common.fact(spark, root)
-    hh = heavy_hitters(f, "entity_id", k=4000).withColumnRenamed("item", "entity_id")
+    top = heavy_hitters(f, "entity_id", top=20).withColumnRenamed("item", "entity_id")
     order = [F.col("est_count").desc(), F.col("entity_id").asc()]
-    top = hh.orderBy(*order).limit(20)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "entity_id", "est_count")
 
 

@@ -1,51 +1,16 @@
-"""Small-memory estimates: distinct counts, quantiles and heavy hitters.
-
-Distinct counts and quantiles use Spark's built-in HyperLogLog++ and
-Greenwald-Khanna style aggregates. Heavy hitters use Misra-Gries summaries:
-each partition keeps at most ``k`` counters (its counts minus its (k+1)-th
-largest count), summaries are merged by summing, and every estimate then
-undercounts by at most N / (k + 1).
-"""
+"""Heavy hitters: the most frequent values of a column, estimated in bounded memory."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
-
-SUMMARY_SCHEMA = StructType([StructField("item", StringType()), StructField("count", LongType())])
-
-
-def _misra_gries(k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict = {}
-        for batch in batches:
-            for item, n in batch.iloc[:, 0].value_counts(dropna=False).items():
-                key = None if pd.isna(item) else item
-                counts[key] = counts.get(key, 0) + int(n)
-                if len(counts) > 4 * k:
-                    counts = _reduce(counts, k)
-        counts = _reduce(counts, k)
-        yield pd.DataFrame({"item": list(counts.keys()), "count": list(counts.values())})
-
-    return summarize
-
-
-def _reduce(counts: dict, k: int) -> dict:
-    """Keep at most ``k`` counters, lowering each by the (k+1)-th largest count."""
-    if len(counts) <= k:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[k]
-    return {item: n - cut for item, n in counts.items() if n - cut > 0}
 
 
-def heavy_hitters(df: DataFrame, column: str, k: int = 4000) -> DataFrame:
-    """Misra-Gries estimates (item, est_count) for the most frequent values of ``column``.
+def heavy_hitters(df: DataFrame, column: str, top: int, tracked: int = 10000) -> DataFrame:
+    """The ``top`` most frequent values of ``column`` as (item, est_count); nulls don't count.
 
-    Every estimate is at most the true count and at least the true count minus
-    N / (k + 1); any value more frequent than N / (k + 1) is present.
+    Tasks summarize their rows before the shuffle and keep about ``tracked``
+    values each. Of N rows, an estimate is off by less than 3.5 * N / ``tracked``.
     """
-    summaries = df.select(F.col(column).cast("string")).mapInPandas(_misra_gries(k), SUMMARY_SCHEMA)
-    return summaries.groupBy("item").agg(F.sum("count").alias("est_count"))
+    found = df.select(F.col(column).cast("string").alias("item")).filter("item is not null")
+    found = found.agg(F.expr(f"approx_top_k(item, {int(top)}, {int(tracked)})").alias("found"))
+    return found.select(F.explode("found").alias("f")).select("f.item", F.col("f.count").alias("est_count"))

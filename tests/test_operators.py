@@ -69,14 +69,16 @@ def test_heavy_hitters_stay_within_bound(spark):
     rnd = random.Random(11)
     items = [f"e{min(int(rnd.paretovariate(1.1)), 400)}" for _ in range(20000)] + [None] * 50
     df = spark.createDataFrame([(x,) for x in items], "entity_id string").repartition(5)
-    k = 100
-    est = {r["item"]: r["est_count"] for r in heavy_hitters(df, "entity_id", k=k).collect()}
-    exact = pd.Series(items, dtype=object).value_counts(dropna=False).to_dict()
-    bound = len(items) / (k + 1)
+    top, tracked = 10, 354
+    est = {r["item"]: r["est_count"] for r in heavy_hitters(df, "entity_id", top, tracked).collect()}
+    exact = pd.Series(items, dtype=object).value_counts()
+    bound = 3.5 * len(items) / tracked
+    assert len(est) == top and None not in est
+    for item, e in est.items():
+        assert abs(e - exact[item]) <= bound
     for item, n in exact.items():
-        key = None if pd.isna(item) else item
-        e = est.get(key, 0)
-        assert n - bound <= e <= n
+        assert item in est or n <= exact.iloc[top - 1] + 2 * bound
+    assert heavy_hitters(df.limit(0), "entity_id", top).count() == 0
 
 
 def _blob_frame(spark, files):
