@@ -12,8 +12,9 @@ groups. The work grows with the texts, not with the pairs in a group:
 4. Under each n-gram all texts are compared with the first one, which joins the large groups.
 5. Texts that met others and are still in different groups are looked at with their whole sets. Now
    the bound is exact: they meet only under n-grams outside the most frequent three quarters. Each of
-   these n-grams gets a prefix tree of the ordered sets. It is traversed by each text outside the main
-   group, with subtrees left out where what remains of a path can't reach the overlap any more.
+   these n-grams gets a prefix tree of the ordered sets, without those whose parities (a small summary)
+   show that they differ too much from all others. It is traversed by each text outside the main group,
+   with subtrees left out where what remains of a path can't reach the overlap any more.
 
 Whatever 4 and 5 propose is compared exactly, on the whole texts.
 """
@@ -26,7 +27,7 @@ from itertools import groupby
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, GroupedData, functions as F
 
 from refinery.llm.shingles import as_longs, mix, shingle_sets
 from refinery.operators.graph import link_components
@@ -44,12 +45,10 @@ def least_whole(n: Column | int):
     return F.ceil(n * PERCENT / 100).cast("int") if isinstance(n, Column) else -(-n * PERCENT // 100)
 
 
-def least_shared(n: Column | int):
+def least_shared(n: Column):
     """How many n-grams a text's sketch shares at least with that of any similar text; n: the size of its set."""
     whole = SKETCH * PERCENT // 100  # up to here, similar texts have their whole sets as sketches
-    if isinstance(n, Column):
-        return F.when(n <= whole, least_whole(n)).otherwise(LEAST_SHARED)
-    return least_whole(n) if n <= whole else LEAST_SHARED
+    return F.when(n <= whole, least_whole(n)).otherwise(LEAST_SHARED)
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,44 +129,78 @@ def overlapping(tree: list[tuple[np.ndarray, list[int], int, list[int]]], values
     return found
 
 
-def _parities(values: np.ndarray) -> np.ndarray:
-    """Of a set, the parity of how many values fall into each of 1024 classes, as 16 integers.
+def _trees(rows: pd.DataFrame, *columns: str) -> Iterator[tuple[int, int, list[np.ndarray]]]:
+    """The n-gram, number and columns of each tree's texts, in the order of their keys."""
+    rows = rows.sort_values(["gram", "tree", "key"])
+    grams, trees = rows["gram"].to_numpy(), rows["tree"].to_numpy()
+    changes = np.flatnonzero((np.diff(grams) != 0) | (np.diff(trees) != 0)) + 1
+    values = [rows[c].to_numpy() for c in columns]
+    for a, b in zip([0, *changes], [*changes, len(rows)], strict=True):
+        yield int(grams[a]), int(trees[a]), [v[a:b] for v in values]
+
 
-    Two sets differ in at least as many values as their parities do.
+def parities(held: pd.Series) -> pd.Series:
+    """Of each set, the parity of how many values fall into each class, as bits.
+
+    There are about two to four classes for each value. Two sets differ in at least as many values as
+    their parities do.
     """
-    return np.packbits((np.bincount(values & 1023, minlength=1024) & 1).astype(bool)).view(np.uint64)
+    def of(values: np.ndarray) -> bytes:
+        classes = max(64, 1 << (2 * len(values)).bit_length())
+        return np.packbits(np.bincount(values & (classes - 1), minlength=classes) & 1).tobytes()
+
+    return held.map(of)
+
+
+def _folded(bits: np.ndarray, size: int) -> np.ndarray:
+    """Parities in as few classes as `size` 64-bit integers hold."""
+    while bits.shape[-1] > size:
+        half = bits.shape[-1] // 2
+        bits = bits[..., :half] ^ bits[..., half:]
+    return bits
+
+
+def _hopeful(rows: pd.DataFrame) -> pd.DataFrame:
+    """The texts of each tree whose parities allow them to be similar to one of another group."""
+    found = []
+    for gram, tree, (keys, labels, n, alone, bits) in _trees(rows, "key", "label", "n", "alone", "bits"):
+        bits = [np.frombuffer(b, np.uint64) for b in bits]
+        sizes = np.array([len(b) for b in bits])
+        alike = {size: np.flatnonzero(sizes == size) for size in np.unique(sizes).tolist()}
+        stacked = {size: np.stack([bits[j] for j in members]) for size, members in alike.items()}
+        hopeful = np.zeros(len(keys), bool)
+        for i in np.flatnonzero(labels != labels.min()):
+            for size, members in alike.items():
+                common = min(size, int(sizes[i]))
+                differ = np.bitwise_count(_folded(stacked[size], common) ^ _folded(bits[i], common)).sum(1, dtype=np.int64)
+                differ += alone[members] + alone[i]
+                near = members[(labels[members] != labels[i]) & ((100 + PERCENT) * differ <= (100 - PERCENT) * (n[members] + n[i]))]
+                hopeful[near] = True
+                hopeful[i] |= len(near) > 0
+        if hopeful.any():
+            found.append((gram, tree, keys[hopeful]))
+    return pd.DataFrame(found, columns=["gram", "tree", "keys"])
 
 
 def _tree_pairs(rows: pd.DataFrame) -> pd.DataFrame:
-    """Similar texts in different groups, among the texts of each n-gram; one pair for a text and a group."""
-    rows = rows.sort_values(["gram", "tree", "key"])
-    parities = np.array([_parities(x) for x in rows["held"]])
-    changes = np.flatnonzero((np.diff(rows["gram"]) != 0) | (np.diff(rows["tree"]) != 0)) + 1
-    columns = [rows[c].to_numpy() for c in ("key", "label", "n", "probe", "held")]
+    """Similar texts in different groups, among the texts of each tree; no more than it takes to join the groups."""
     found: set[tuple[int, int]] = set()
-    for a, b in zip([0, *changes], [*changes, len(rows)], strict=True):
-        found |= _pairs(parities[a:b], *[c[a:b] for c in columns])
+    for _, _, columns in _trees(rows, "key", "label", "n", "held"):
+        found |= _pairs(*columns)
     return pd.DataFrame(sorted(found), columns=["a", "b"], dtype="int64")
 
 
-def _pairs(parities: np.ndarray, keys: np.ndarray, labels: np.ndarray, n: np.ndarray, probe: np.ndarray, held: np.ndarray) -> set[tuple[int, int]]:
-    hopeful = {}
-    for i in np.flatnonzero(probe):
-        differ = np.bitwise_count(parities ^ parities[i]).sum(1)
-        others = np.flatnonzero((labels != labels[i]) & ((100 + PERCENT) * differ <= (100 - PERCENT) * (n + n[i])))
-        if len(others):
-            hopeful[i] = others
-    if not hopeful:
-        return set()
-    pairs = {}
-    inside = np.unique(np.concatenate(list(hopeful.values())))
-    tree = build_tree([held[j] for j in inside])
-    for i in hopeful:
-        for at, both in overlapping(tree, held[i], least_whole(int(n[i]))):
-            j = inside[at]
+def _pairs(keys: np.ndarray, labels: np.ndarray, n: np.ndarray, held: np.ndarray) -> set[tuple[int, int]]:
+    pairs, labels = set(), labels.copy()
+    tree = build_tree(list(held))
+    for i in np.flatnonzero(labels != labels.min()):
+        if (labels == labels[i]).all():
+            break
+        for j, both in overlapping(tree, held[i], least_whole(int(n[i]))):
             if labels[i] != labels[j] and 100 * both >= PERCENT * (n[i] + n[j] - both):
-                pairs[i, labels[j]] = (int(keys[i]), int(keys[j]))
-    return set(pairs.values())
+                pairs.add((int(keys[i]), int(keys[j])))
+                labels[labels == labels[j]] = labels[i]
+    return pairs
 
 
 def near_copy_groups(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -237,14 +270,22 @@ def near_copy_groups(df: DataFrame, key: str = "doc_id", text: str = "text") ->
     ordered = grams.join(common, "gram").groupBy("key", "n").agg(F.array_sort(F.collect_list(place)).alias("held"))
     ordered = written(label(ordered.filter(F.size("held") >= least_whole(F.col("n")))), "ordered")
     meeting = written(ordered.select("key", "label", F.explode(F.slice("held", F.lit(1), F.size("held") - least_whole(F.col("n")) + 1)).alias("gram")), "meetings")
-    rest = meeting.join(apart(meeting), "gram").join(ordered.drop("label"), "key")
-    rest = rest.withColumn("probe", F.col("label") != F.col("least_label")).withColumn("trees", F.ceil(F.col("texts") / TREE_TEXTS))
+    rest = meeting.join(apart(meeting), "gram").withColumn("trees", F.ceil(F.col("texts") / TREE_TEXTS))
     own = F.pmod(F.xxhash64("key"), F.col("trees"))
-    rest = rest.withColumn("tree", F.explode(F.when(F.col("probe"), F.sequence(F.lit(0).cast("long"), F.col("trees") - 1)).otherwise(F.array(own))))
-    # Most n-grams have few texts; a Python call takes many n-grams.
-    rest = written(rest.select("gram", "tree", "key", "n", "label", "probe", "held"), "trees")
-    calls = -(-rest.count() // TREE_TEXTS) or 1
-    pairs = rest.groupBy(F.pmod(F.xxhash64("gram", "tree"), F.lit(calls)).alias("call")).applyInPandas(_tree_pairs, "a long, b long")
+    everywhere = F.sequence(F.lit(0).cast("long"), F.col("trees") - 1)
+    rest = rest.withColumn("tree", F.explode(F.when(F.col("label") != F.col("least_label"), everywhere).otherwise(F.array(own))))
+
+    def by_tree(rows: DataFrame, sets: DataFrame) -> GroupedData:
+        """The texts of each tree with their sets; most trees are small, so a Python call takes many."""
+        calls = -(-rows.count() // TREE_TEXTS) or 1
+        return rows.join(sets, "key").groupBy(F.pmod(F.xxhash64("gram", "tree"), F.lit(calls)).alias("call"))
+
+    # Whole sets are large: only texts whose parities leave hope take theirs to a tree, and the same texts to one tree.
+    bits = ordered.select("key", "n", (F.col("n") - F.size("held")).cast("long").alias("alone"), F.pandas_udf(parities, "binary")("held").alias("bits"))
+    rest = written(rest.select("gram", "tree", "key", "label"), "meetings")
+    hopeful = by_tree(rest, bits).applyInPandas(_hopeful, "gram long, tree long, keys array<long>").dropDuplicates(["keys"])
+    hopeful = written(hopeful.select("gram", "tree", F.explode("keys").alias("key")), "trees")
+    pairs = by_tree(hopeful, ordered).applyInPandas(_tree_pairs, "a long, b long")
     more = written(linked(pairs.distinct()), "links")
     if not more.isEmpty():
         groups = written(link_components(links.unionByName(more)), "labels")
