@@ -29,6 +29,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, functions as F
 
+from refinery.functions.joins import bounded_broadcast
 from refinery.llm.shingles import as_longs, mix, shingle_sets
 from refinery.operators.graph import link_components
 from refinery.session import fresh_folder
@@ -237,7 +238,8 @@ def near_copy_groups(df: DataFrame, key: str = "doc_id", text: str = "text") ->
     met = written(met.join(lists.select("gram", "hub", "texts"), "gram"), "groups")
     concerned = met.select("key").distinct()
     low = written(firsts.join(concerned, "key", "left_semi"), "concerned")
-    bodies = written(docs.join(concerned, "key", "left_semi").dropDuplicates(["key"]), "texts")
+    # The keys are written and counted; while they are few, no other text is shuffled.
+    bodies = written(docs.join(bounded_broadcast(low.select("key")), "key", "left_semi").dropDuplicates(["key"]), "texts")
 
     def linked(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) whose whole texts are similar enough."""
