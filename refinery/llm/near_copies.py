@@ -14,7 +14,8 @@ groups. The work grows with the texts, not with the pairs in a group:
    the bound is exact: they meet only under n-grams outside the most frequent three quarters. Each of
    these n-grams gets a prefix tree of the ordered sets, without those whose parities (a small summary)
    show that they differ too much from all others. It is traversed by each text outside the main group,
-   with subtrees left out where what remains of a path can't reach the overlap any more.
+   with subtrees left out where what remains of a path can't reach the overlap any more. An n-gram that
+   very many texts meet under is split first, by their sizes and by what else they share.
 
 Whatever 4 and 5 propose is compared exactly, on the whole texts.
 """
@@ -37,8 +38,10 @@ from refinery.session import fresh_folder
 WORDS = 5
 PERCENT = 75
 SKETCH, LEAST_SHARED = 64, 20
-#: Texts of one n-gram that a prefix tree holds at most; more get several trees.
+#: Texts of one n-gram that a prefix tree holds without being split; more are split up. Then a tree holds about twice as many at most.
 TREE_TEXTS = 2048
+#: Texts that are split go by their sizes, in so many bands for each factor of e, and by so many shared n-grams at most.
+BANDS, MOST_SPLITS = 10, 3
 
 
 def least_whole(n: Column | int):
@@ -204,6 +207,84 @@ def _pairs(keys: np.ndarray, labels: np.ndarray, n: np.ndarray, held: np.ndarray
     return pairs
 
 
+def written(rows: DataFrame, name: str) -> DataFrame:
+    path = fresh_folder(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def tree_places(ordered: DataFrame) -> DataFrame:
+    """Which texts are compared with each other: (gram, tree, key, label), from (key, n, held, label).
+
+    Any two similar texts of different labels share a tree. `held` has a text's n-grams in the global order.
+    """
+    prefix = F.slice("held", F.lit(1), F.size("held") - least_whole(F.col("n")) + 1)
+    meeting = written(ordered.select("key", "label", F.explode(prefix).alias("gram")), "meetings")
+    lists = meeting.groupBy("gram").agg(F.min("label").alias("least"), F.max("label").alias("most"), F.count(F.lit(1)).alias("texts"), F.bit_xor(F.xxhash64("key")).alias("who"))
+    lists = written(lists.filter("least != most").drop("least", "most"), "lists")
+    few = lists.filter(F.col("texts") <= TREE_TEXTS).groupBy("who", "texts").agg(F.min("gram").alias("gram"))
+    places = meeting.join(few.select("gram"), "gram").select("gram", F.lit(0).cast("long").alias("tree"), "key", "label")
+    many = lists.filter(F.col("texts") > TREE_TEXTS).select("gram")
+    return places if many.isEmpty() else places.unionByName(_split_places(meeting.join(many, "gram"), ordered))
+
+
+def _split_places(meeting: DataFrame, ordered: DataFrame) -> DataFrame:
+    """`tree_places` for n-grams with many texts.
+
+    If the n-gram is the first that two texts share, they share no more than what follows it in either
+    set. That has to reach the overlap which their sizes ask for. So each text visits the size bands of
+    those shorter ones it can still be similar to, and is at home in its own band if a longer one can
+    be similar to it. Where many are left, they are split by the next n-gram they share, as long as
+    this makes fewer rows than comparing them block by block.
+    """
+    band = lambda n: F.floor(F.log(n.cast("double")) * BANDS).cast("int")
+    n, low = F.col("n"), least_whole(F.col("n"))
+    rows = meeting.join(ordered.select("key", "n", "held"), "key").select(
+        "key", "label", "n", "gram", F.size("held").alias("size"), (F.array_position("held", F.col("gram")) - 1).cast("int").alias("at"),
+        F.explode(F.sequence(band(low), band(n))).alias("band"))
+    shorter = F.greatest(F.exp(F.col("band") / BANDS), low.cast("double"))
+    rows = rows.withColumn("least", F.ceil(PERCENT * (n + shorter) / (100 + PERCENT) - 1e-6).cast("int")).filter("size - at >= least")
+    rows = rows.select("key", "label", "n", "size", "at", "least", (F.col("band") == band(n)).alias("own"), F.xxhash64("gram", "band").alias("gram"))
+    places = []
+    for shared in range(1, MOST_SPLITS + 1):
+        overlap = F.col("size") - F.col("at") + shared - 1
+        rows = written(rows.withColumn("home", F.col("own") & ((100 + PERCENT) * overlap >= 2 * PERCENT * n)), "split")
+        ways = overlap - F.col("least") + 1
+        groups = rows.groupBy("gram", "label").agg(
+            F.count(F.lit(1)).alias("texts"), F.count_if("home").alias("homes"), F.sum(ways).alias("ways"), F.min("least").alias("least"), F.bit_xor(F.xxhash64("key", "home")).alias("who"))
+        lists = groups.groupBy("gram").agg(
+            F.max(F.struct("texts", "label")).alias("main"), F.sum("texts").alias("texts"), F.sum("homes").alias("homes"), F.sum("ways").alias("ways"), F.min("least").alias("least"), F.bit_xor("who").alias("who"))
+        # Neither texts of the main group nor those that only visit need to meet among themselves.
+        lists = lists.filter("main.texts < texts and homes > 0").withColumn("outer", F.least(F.col("texts") - F.col("main.texts"), "homes"))
+        lists = lists.withColumns({"a": F.ceil(F.col("outer") / TREE_TEXTS), "b": F.ceil((F.col("texts") - F.col("outer")) / TREE_TEXTS)})
+        again = (F.col("a") > 1) & (F.col("least") > shared) & (F.col("ways") < F.col("texts") * F.col("a")) & F.lit(shared < MOST_SPLITS)
+        lists = written(lists.withColumn("again", again), "lists")
+        last = lists.filter("not again").groupBy("who", "texts").agg(F.min(F.struct("gram", "main", "homes", "outer", "a", "b")).alias("s")).select("texts", "s.*")
+        places.append(_blocks(rows.join(last.withColumnRenamed("texts", "all"), "gram")))
+        more = lists.filter("again").select("gram")
+        if more.isEmpty():
+            break
+        rows = rows.join(more, "gram").join(ordered.select("key", "held"), "key")
+        rows = rows.select("key", "label", "n", "size", "at", "least", "own", "gram", F.posexplode(F.slice("held", F.col("at") + 2, ways)).alias("skipped", "next"))
+        rows = rows.select("key", "label", "n", "size", (F.col("at") + 1 + F.col("skipped")).alias("at"), "least", "own", F.xxhash64("gram", "next").alias("gram"))
+    result = places[0]
+    for other in places[1:]:
+        result = result.unionByName(other)
+    return result
+
+
+def _blocks(rows: DataFrame) -> DataFrame:
+    """Cuts the texts of each n-gram into `a` outer and `b` inner blocks; outer ones meet all others once, two in a tree."""
+    inner = F.when(F.col("all") - F.col("main.texts") == F.col("outer"), F.col("label") == F.col("main.label")).otherwise(~F.col("home"))
+    own = F.pmod(F.xxhash64("key"), F.when(inner, F.col("b")).otherwise(F.greatest("a", F.lit(1))))
+    zero, width = F.lit(0).cast("long"), F.col("a") + F.col("b")
+    outer = F.sequence(zero, F.col("a") - 1)
+    trees = F.when(inner, F.transform(outer, lambda i: i * width + own)).otherwise(F.concat(
+        F.transform(F.sequence(zero, F.col("b") - 1), lambda j: own * width + j),
+        F.transform(F.filter(outer, lambda i: i != own), lambda i: F.least(i, own) * width + F.col("b") + F.greatest(i, own))))
+    return rows.select("gram", F.explode(trees).alias("tree"), "key", "label")
+
+
 def near_copy_groups(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row for each document: `key`, `n_shingles` (size of its set) and `component_id`.
 
@@ -212,13 +293,6 @@ def near_copy_groups(df: DataFrame, key: str = "doc_id", text: str = "text") ->
     words have empty sets and link with nothing. Other columns are left out; an empty table gives
     no rows.
     """
-    spark = df.sparkSession
-
-    def written(rows: DataFrame, name: str) -> DataFrame:
-        path = fresh_folder(spark, name)
-        rows.write.parquet(path)
-        return spark.read.parquet(path)
-
     docs = df.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     schema = "key long, n long, one long, two long, low array<long>"
     sketches = written(docs.mapInArrow(_sketches, schema), "sketches")
@@ -271,12 +345,6 @@ def near_copy_groups(df: DataFrame, key: str = "doc_id", text: str = "text") ->
     place = F.shiftleft(F.least("texts", F.lit(2**15 - 1).cast("long")), 48).bitwiseOR(F.shiftrightunsigned("gram", 16))  # rare ones first
     ordered = grams.join(common, "gram").groupBy("key", "n").agg(F.array_sort(F.collect_list(place)).alias("held"))
     ordered = written(label(ordered.filter(F.size("held") >= least_whole(F.col("n")))), "ordered")
-    meeting = written(ordered.select("key", "label", F.explode(F.slice("held", F.lit(1), F.size("held") - least_whole(F.col("n")) + 1)).alias("gram")), "meetings")
-    rest = meeting.join(apart(meeting), "gram").withColumn("trees", F.ceil(F.col("texts") / TREE_TEXTS))
-    own = F.pmod(F.xxhash64("key"), F.col("trees"))
-    everywhere = F.sequence(F.lit(0).cast("long"), F.col("trees") - 1)
-    rest = rest.withColumn("tree", F.explode(F.when(F.col("label") != F.col("least_label"), everywhere).otherwise(F.array(own))))
-
     def by_tree(rows: DataFrame, sets: DataFrame) -> GroupedData:
         """The texts of each tree with their sets; most trees are small, so a Python call takes many."""
         calls = -(-rows.count() // TREE_TEXTS) or 1
@@ -284,7 +352,7 @@ def near_copy_groups(df: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     # Whole sets are large: only texts whose parities leave hope take theirs to a tree, and the same texts to one tree.
     bits = ordered.select("key", "n", (F.col("n") - F.size("held")).cast("long").alias("alone"), F.pandas_udf(parities, "binary")("held").alias("bits"))
-    rest = written(rest.select("gram", "tree", "key", "label"), "meetings")
+    rest = written(tree_places(ordered), "meetings")
     hopeful = by_tree(rest, bits).applyInPandas(_hopeful, "gram long, tree long, keys array<long>").dropDuplicates(["keys"])
     hopeful = written(hopeful.select("gram", "tree", F.explode("keys").alias("key")), "trees")
     pairs = by_tree(hopeful, ordered).applyInPandas(_tree_pairs, "a long, b long")

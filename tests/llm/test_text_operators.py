@@ -176,7 +176,9 @@ def test_languages_of_unseen_texts(spark):
     assert LanguageModel.fit(df.limit(0)).predict(df).filter("lang_pred != 'und'").count() == 0
 
 
-def test_near_copies_match_brute_force(spark):
+@pytest.mark.parametrize("tree_texts", [near_copies.TREE_TEXTS, 3])
+def test_near_copies_match_brute_force(spark, monkeypatch, tree_texts):
+    monkeypatch.setattr(near_copies, "TREE_TEXTS", tree_texts)
     r = random.Random(8)
     texts: list[str | None] = [None, "", "one", "ONE", "one two"]
     passage = prose(77, 60)
@@ -201,6 +203,30 @@ def test_near_copies_match_brute_force(spark):
     assert near_copies.near_copy_groups(df.limit(0)).count() == 0
 
 
+def test_texts_of_one_template_do_not_all_meet(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "TREE_TEXTS", 8)
+    # 20 n-grams each, 15 of them in all texts: too few for two texts of this size.
+    alike = [(i, 20, list(range(1, 16)), i) for i in range(400)]
+    schema = "key long, n int, held array<long>, label long"
+    assert near_copies.tree_places(spark.createDataFrame(alike, schema)).count() == 0
+    # One of 15 n-grams is similar to all of them, and meets each once.
+    places = near_copies.tree_places(spark.createDataFrame([*alike, (900, 15, list(range(1, 16)), 900)], schema)).toPandas()
+    assert sorted(places[places["key"] < 900]["key"]) == list(range(400))
+    assert set(places[places["key"] == 900]["tree"]) >= set(places["tree"])
+
+
+def test_blocks_of_many_texts_meet_once(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "TREE_TEXTS", 8)
+    r = random.Random(4)
+    sets = [sorted(r.sample(range(1, 23), 20)) for _ in range(120)]
+    rows = [(i, 20, s, i) for i, s in enumerate(sets)]
+    places = near_copies.tree_places(spark.createDataFrame(rows, "key long, n int, held array<long>, label long")).toPandas()
+    trees = [set(t) for _, t in places.groupby(["gram", "tree"])["key"]]
+    met = {(a, b) for t in trees for a in t for b in t}
+    assert max(map(len, trees)) <= 40
+    assert all((i, j) in met for i in range(120) for j in range(i) if len({*sets[i]} & {*sets[j]}) >= 18)
+
+
 def test_hilbert_neighbours_touch():
     cube = np.stack(np.meshgrid(*[np.arange(8)] * 3, indexing="ij"), -1).reshape(-1, 3)
     keys = hilbert_keys(cube, 3)
