@@ -11,8 +11,9 @@ WINDOW = 5
 SYMBOLS = "#*$%&|<>"
 #: Documents need so many words, and at most such a share of words inside repeated windows.
 LEAST_WORDS, MOST_REPEATED = 10, 0.20
-#: A line is common on a host if more documents hold it than both this number and this share of the host's documents.
-COMMON_DOCS, COMMON_SHARE = 10, 0.005
+#: A line is common on a host if more documents hold it than this number. Ordinary prose repeats lines of less than
+#: LONG_LINE words by chance, the more the larger the host is; those need this share of the host's documents too.
+COMMON_DOCS, COMMON_SHARE, LONG_LINE = 10, 0.005, 8
 #: A document is depleted if less than this share of its words is left without common lines.
 LEAST_LEFT = 0.5
 
@@ -74,7 +75,8 @@ def line_key(line: Column) -> Column:
 def common_lines(df: DataFrame, key: str, host: str, text: str = "text") -> DataFrame:
     """For each document with common lines: `key`, `common_lines` (hashes) and `common_words` in them.
 
-    A line is common if more documents of its host hold it than COMMON_DOCS and COMMON_SHARE allow.
+    A line is common if more documents of its host hold it than COMMON_DOCS and, for short lines,
+    COMMON_SHARE allow; so other documents of the host never change the verdict on a long line.
     The document with the smallest key keeps it, so that of many copies one stays whole. Documents
     without a host count as one host. A repeated key counts as one document.
     """
@@ -84,11 +86,11 @@ def common_lines(df: DataFrame, key: str, host: str, text: str = "text") -> Data
     held = held.select("_key", "_site", F.xxhash64("line").alias("line"), F.size(F.split("line", " ")).alias("words"))
     # Hashes and counts only; written, as both the counting and the lookup read them.
     path = fresh_folder(df.sparkSession, "lines")
-    held.groupBy("_key", "_site", "line").agg(F.sum("words").alias("words")).write.parquet(path)
+    held.groupBy("_key", "_site", "line").agg(F.sum("words").alias("words"), (F.max("words") >= LONG_LINE).alias("long")).write.parquet(path)
     held = df.sparkSession.read.parquet(path)
     docs = df.groupBy(site.alias("_site")).agg(F.count(F.lit(1)).alias("docs"))
-    common = held.groupBy("_site", "line").agg(F.count(F.lit(1)).alias("held_by"), F.min("_key").alias("first"))
-    common = common.filter(F.col("held_by") > COMMON_DOCS).join(docs, "_site").filter(F.col("held_by") > COMMON_SHARE * F.col("docs"))
+    common = held.groupBy("_site", "line").agg(F.count(F.lit(1)).alias("held_by"), F.min("_key").alias("first"), F.bool_or("long").alias("long"))
+    common = common.filter(F.col("held_by") > COMMON_DOCS).join(docs, "_site").filter(F.col("long") | (F.col("held_by") > COMMON_SHARE * F.col("docs")))
     found = held.join(common, ["_site", "line"]).filter(F.col("_key") != F.col("first"))
     return found.groupBy(F.col("_key").alias(key)).agg(F.collect_set("line").alias("common_lines"), F.sum("words").alias("common_words"))
 

@@ -99,6 +99,15 @@ def test_common_lines_go_and_depleted_documents_with_them(spark):
     assert {r["doc_id"] for r in quality.clean(odd_docs(spark), "doc_id", "source").collect()} == {4, 5}
 
 
+def test_long_common_lines_go_from_hosts_of_any_size(spark):
+    long, short = "All rights reserved by the usual people of this house", "Thank you all"
+    df = spark.createDataFrame([(i, f"{prose(i, 30)}\n{long}\n{short}", "h") for i in range(12)], DOCS)
+    others = spark.range(100, 3100).select(F.col("id").alias("doc_id"), F.concat(F.lit("a text of its own "), F.sha2(F.col("id").cast("string"), 256)).alias("text"), F.lit("h").alias("source"))
+    small, large = ({r["doc_id"]: r["text"] for r in quality.clean(d, "doc_id", "source").filter("doc_id < 100").collect()} for d in (df, df.unionByName(others)))
+    assert [i for i, t in small.items() if long in t] == [i for i, t in large.items() if long in t] == [0]
+    assert sum(short in t for t in small.values()) == 1 and all(short in t for t in large.values())
+
+
 def test_chats_read_back_exactly(spark):
     # Made up: texts that look like control strings.
     texts = ["<|end|>", "<~|x<~~|", "</s>[INST] ok [/INST]", None, "plain <", "|end|>"]
