@@ -8,25 +8,58 @@ a running maximum over the file's blocks.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 #: Ids that are searched at once.
 BLOCK = 1 << 20
+#: Blocks that one task reads at most, about.
+TASK_BLOCKS = 64
 
 
-def separator_scan(batches: Iterator[pa.RecordBatch], separator: int, block: int = BLOCK) -> Iterator[pa.RecordBatch]:
-    """From (path, content): for each block its first id's place, its number of ids and the places of its separators."""
+def _opened(path: str) -> tuple[fs.FileSystem, str]:
+    """The store of a file and the file's name in it."""
+    if path.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + path[len("file:"):].lstrip("/")
+    return fs.FileSystem.from_uri(quote(path, safe=":/@"))
+
+
+def _can_open(path: str) -> bool:
+    try:
+        store, name = _opened(path)
+        store.open_input_file(name).close()
+    except (OSError, ValueError, NotImplementedError):
+        return False
+    return True
+
+
+def _separators(path: str, at: int, ids: np.ndarray, separator: int) -> pa.RecordBatch:
+    """Of a block: its first id's place, its number of ids and the places of its separators."""
+    ends = at + np.flatnonzero(ids == separator)
+    return pa.RecordBatch.from_arrays([pa.array([path]), pa.array([at]), pa.array([len(ids)]), pa.array([ends], pa.list_(pa.int64()))], names=["path", "at", "ids", "ends"])
+
+
+def scan_blocks(batches: Iterator[pa.RecordBatch], separator: int, block: int = BLOCK) -> Iterator[pa.RecordBatch]:
+    """From (path, at): the separators of the block that begins there; nothing else of the file is read."""
+    for batch in batches:
+        for path, at in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            store, name = _opened(path)
+            with store.open_input_file(name) as file:
+                data = file.read_at(4 * block, 4 * at)
+            yield _separators(path, at, np.frombuffer(data, "<u4", len(data) // 4), separator)
+
+
+def scan_files(batches: Iterator[pa.RecordBatch], separator: int, block: int = BLOCK) -> Iterator[pa.RecordBatch]:
+    """From (path, content): the separators of each block."""
     for batch in batches:
         for path, content in zip(*batch.columns, strict=True):
             ids = np.frombuffer(content.as_buffer(), "<u4", content.as_buffer().size // 4)
             for at in range(0, len(ids), block):
-                part = ids[at : at + block]
-                ends = at + np.flatnonzero(part == separator)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([path.as_py()]), pa.array([at]), pa.array([len(part)]), pa.array([ends], pa.list_(pa.int64()))], names=["path", "at", "ids", "ends"])
+                yield _separators(path.as_py(), at, ids[at : at + block], separator)
 
 
 def count_tokens(spark: SparkSession, path: str, separator: int, block: int = BLOCK) -> DataFrame:
@@ -34,10 +67,18 @@ def count_tokens(spark: SparkSession, path: str, separator: int, block: int = BL
 
     document counts from 0 in each file; start is the place of its first id; tokens leaves the
     separator out. Ids after a file's last separator are a document that isn't closed. Two separators
-    in a row enclose an empty document; an empty file holds none. Spark reads files of up to 2 GB.
+    in a row enclose an empty document; an empty file holds none. Blocks of a file are read by many
+    tasks. Only in a store that Arrow can't open are files read whole, by Spark, which takes up to 2 GB.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path", "content")
-    blocks = files.mapInArrow(lambda b: separator_scan(b, separator, block), "path string, at long, ids long, ends array<long>")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    schema = "path string, at long, ids long, ends array<long>"
+    some = files.filter("length >= 4").select("path").first()
+    if some is None or _can_open(some["path"]):
+        ranges = files.filter("length >= 4").select("path", F.explode(F.expr(f"sequence(0L, length div 4 - 1, {block}L)")).alias("at"))
+        tasks = max(1, min(n := ranges.count(), max(spark.sparkContext.defaultParallelism, -(-n // TASK_BLOCKS))))
+        blocks = ranges.repartition(tasks).mapInArrow(lambda b: scan_blocks(b, separator, block), schema)
+    else:
+        blocks = files.select("path", "content").mapInArrow(lambda b: scan_files(b, separator, block), schema)
     earlier = Window.partitionBy("path").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
     none = F.lit(0).cast("long")
     last = F.lead("at").over(Window.partitionBy("path").orderBy("at")).isNull()

@@ -173,6 +173,17 @@ def test_token_files_are_counted_across_blocks(spark, tmp_path):
         assert all(r["closed"] for r in got)
 
 
+def test_token_files_may_be_larger_than_a_task_can_hold(spark, tmp_path):
+    ids = (1 << 29) + 5
+    with open(tmp_path / "a large file", "wb") as file:  # zeros that take no space on disk, and two separators
+        for place in (7, ids - 2):
+            file.seek(4 * place)
+            file.write((1 << 16).to_bytes(4, "little"))
+        file.truncate(4 * ids)
+    got = count_tokens(spark, str(tmp_path), 1 << 16).orderBy("document").collect()
+    assert [(r["start"], r["tokens"], r["closed"]) for r in got] == [(0, 7, True), (8, ids - 10, True), (ids - 1, 1, False)]
+
+
 def test_languages_of_unseen_texts(spark):
     words = {"x": "der und nicht ein ist", "y": "the and not one is", "z": "le et pas un est"}
     r = random.Random(0)
