@@ -58,22 +58,25 @@ def _pick(values: list[str], seed: Column) -> Column:
     return F.element_at(F.array(*map(F.lit, values)), (F.pmod(seed, F.lit(len(values))) + 1).cast("int"))
 
 
-def _name(same: Column, key: str, attempt: Column) -> Column:
-    """Title and number of words stay; each word gets the same surrogate in every name that holds it."""
+def _name(same: Column, key: str, attempt: int) -> Column:
+    """Title and number of words stay; each word gets the same surrogate in every name that holds it.
+
+    Surnames get longer with each attempt, so that there are enough for any number of names.
+    """
     words = F.split(same, " ")
     first = F.get(words, F.lit(0))
     cyrillic = same.rlike(r"\p{IsCyrillic}")
     female, neutral = first.rlike(f"^(?:{'|'.join(FEMALE)})\\b"), first.rlike(f"^(?:{'|'.join(NEUTRAL)})\\b")
 
     def seed(word: Column, part: int) -> Column:
-        return F.xxhash64(F.sha2(F.concat_ws("|", F.lit(key), word, attempt.cast("string"), F.lit(part)), 256))
+        return F.xxhash64(F.sha2(F.concat_ws("|", F.lit(key), word, F.lit(str(attempt)), F.lit(part)), 256))
 
     def given(script: str, word: Column) -> Column:
         male_name, female_name = (_pick(GIVEN[script, g], seed(word, 0)) for g in ("male", "female"))
-        return F.when(female | (neutral & (seed(word, 9) % 2 == 0)), female_name).otherwise(male_name)
+        return F.when(female | (neutral & (seed(word, -1) % 2 == 0)), female_name).otherwise(male_name)
 
     def surname(script: str, word: Column) -> Column:
-        return F.initcap(F.concat(*[_pick(SYLLABLES[script], seed(word, k)) for k in range(1, 5)]))
+        return F.initcap(F.concat(*[_pick(SYLLABLES[script], seed(word, k)) for k in range(1, 5 + attempt)]))
 
     def word(i: Column, w: Column) -> Column:
         last = i == F.size(words) - 1
@@ -91,9 +94,9 @@ def _luhn_digit(digits: Column) -> Column:
     return F.pmod(-total, F.lit(10)).cast("string")
 
 
-def surrogate(kind: Column, same: Column, key: str, attempt: Column) -> Column:
+def surrogate(kind: Column, same: Column, key: str, attempt: int) -> Column:
     """The surrogate of an entity; another attempt gives another one."""
-    digest = F.concat(*[F.sha2(F.concat_ws("|", F.lit(key), kind, same, attempt.cast("string"), F.lit(k)), 256) for k in range(2)])
+    digest = F.concat(*[F.sha2(F.concat_ws("|", F.lit(key), kind, same, F.lit(str(attempt)), F.lit(k)), 256) for k in range(2)])
     digits, letters = F.translate(digest, "abcdef", "012345"), F.translate(digest, "0123456789", "ghijklmnop")
     at = lambda text, i: F.substring(text, i % 128 + 1, 1)
     hexadecimal = same.rlike("^[0-9a-f]+$")
@@ -117,7 +120,7 @@ def dictionary(entities: DataFrame, key: str) -> DataFrame:
     spark, rounds, attempt = entities.sparkSession, [], 0
     originals = entities
     while True:
-        tried = entities.withColumn("surrogate", surrogate(F.col("kind"), F.col("same"), key, F.lit(attempt)))
+        tried = entities.withColumn("surrogate", surrogate(F.col("kind"), F.col("same"), key, attempt))
         path = fresh_folder(spark, "surrogates")
         tried.write.parquet(path)
         tried = spark.read.parquet(path)

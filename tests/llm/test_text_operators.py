@@ -140,6 +140,13 @@ def test_surrogates_keep_kind_and_identity(spark):
     assert out[2].endswith("Version 3.0 of 2024.")
 
 
+def test_there_are_surnames_for_any_number_of_names(spark, monkeypatch):
+    monkeypatch.setattr(surrogates, "SYLLABLES", {"latin": ["ba", "del"], "cyrillic": ["ба", "вел"]})  # 16 surnames of four syllables
+    names = spark.range(60).select(F.lit("name").alias("kind"), F.concat(F.lit("Mr Smith"), F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")).alias("same"))
+    found = surrogates.dictionary(names, "k").toPandas()
+    assert len(found) == found["surrogate"].nunique() == 60
+
+
 def test_best_fit_fills_sequences():
     lengths = [60, 50, 40, 50, 100, 1, 30, 70]
     for most in (1, 2, 50):
