@@ -17,12 +17,23 @@ EMAIL = r"(?<![\p{L}\p{N}_.+-])[\p{L}\p{N}_.+-]++@[\w-]+(?:\.[\w-]+)+"
 IP = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)"
 CARD = r"(?<![\w.])\d{4}(?:[ -]?\d{4}){3}(?!\w)"
 PHONE = r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)"
+#: Numbers after a plus sign, of 8 to 15 digits in any grouping.
+ABROAD = r"(?<![\w.+])\+\d(?:[ ./()-]{0,3}\d){7,14}(?!\w)"
+#: National forms: pairs after 0 and a digit; an area code with 0; three groups, or pairs, after 6, 7 or 9; 8 and an area code.
+NATIONAL = (r"(?<![\w.+])(?:0[1-9](?<gap>[ .-]?)\d{2}(?:\k<gap>\d{2}){3}"
+            r"|(?:\(0[1-9]\d{1,4}\) ?|0[1-9]\d{1,3}[ /-])(?:\d{3,4}[ -]?\d{3,5}|\d{2}(?: \d{2}){2,3})"
+            r"|[679]\d{2}(?: \d{3}){2}|[679]\d{2}(?: \d{2}){3}|9\d \d{3} \d{2} \d{2}"
+            r"|8[ -]?(?:\(\d{3}\)|\d{3})[ -]\d{3}[ -]\d{2}[ -]\d{2})(?!\w)")
+#: Card numbers of other lengths and groupings, if their check digit is right.
+NUMBER = r"(?<![\w.])(?:\d{13,19}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{4}(?:[ -]\d{4}){2}[ -]\d{1,3})(?!\w)"
+IP6 = (r"(?<![\w:.])(?=[0-9A-Fa-f]{0,4}:)(?=[A-Fa-f:]*\d|(?:[A-Fa-f]+:+){2})(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}"
+       r"|(?:[0-9A-Fa-f]{1,4}:){1,7}(?::[0-9A-Fa-f]{1,4}){1,6}|(?:[0-9A-Fa-f]{1,4}:){1,7}:|:(?::[0-9A-Fa-f]{1,4}){1,7})(?![\w:]|\.\d)")
 SECRET = r"(?i:(?<=\btoken)|(?<=\bsecret)|(?<=\bpassword)|(?<=\bapi[_-]?key))\s*[=:]\s*[\"']?[A-Za-z0-9+/_-]{8,}"
 MALE, FEMALE = ("Mr", "Herr", "Monsieur", "Señor", "Sr", "господин"), ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "госпожа")
 NEUTRAL = ("Dr", "Prof")
 NAME = rf"\b(?:{'|'.join(MALE + FEMALE + NEUTRAL)})\b\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?"
 #: What is looked for, in the order of precedence.
-KINDS = {"email": EMAIL, "card": CARD, "ip": IP, "phone": PHONE, "secret": SECRET, "name": NAME}
+KINDS = {"email": EMAIL, "card": CARD, "ip": IP, "ip6": IP6, "phone": f"(?:{PHONE})|(?:{ABROAD})|(?:{NATIONAL})", "number": NUMBER, "secret": SECRET, "name": NAME}
 ANY = "|".join(f"(?:{p})" for p in KINDS.values())
 
 #: Given names by script and gender, and the syllables that surnames are made of.
@@ -38,19 +49,37 @@ SYLLABLES = {
 }
 
 
+def _digits(found: Column) -> Column:
+    return F.regexp_replace(found, r"\D", "")
+
+
 def _kind(found: Column) -> Column:
+    """The kind of a mention; null for a number that is no card's."""
     kind = F.lit("name")
     for name, pattern in reversed(list(KINDS.items())):
         if name == "secret":
-            pattern = r"^\s*[=:]"
-        kind = F.when(found.rlike(pattern), name).otherwise(kind)
+            pattern = r"\s*[=:].*"
+        value = F.when(F.call_function("luhn_check", _digits(found)), "card") if name == "number" else F.lit(name)
+        kind = F.when(found.rlike(f"^(?:{pattern})$"), value).otherwise(kind)
     return kind
 
 
+def _bare_groups(groups: Column) -> Column:
+    """An IPv6 address of eight groups, without leading zeros."""
+    return F.array_join(F.transform(groups, lambda g: F.regexp_replace(g, "^0+(?=.)", "")), ":")
+
+
+def _full_address(found: Column) -> Column:
+    """An IPv6 address in its one full spelling."""
+    ends = [F.filter(F.split(F.coalesce(F.get(F.split(F.lower(found), "::"), F.lit(i)), F.lit("")), ":"), lambda g: g != "") for i in (0, 1)]
+    zeros = F.array_repeat(F.lit("0"), F.lit(8) - F.size(ends[0]) - F.size(ends[1]))
+    return _bare_groups(F.concat(ends[0], zeros, ends[1]))
+
+
 def _same(kind: Column, found: Column) -> Column:
     """What all mentions of one entity share: letters in lower case, or the digits alone."""
     bare = F.regexp_replace(found, r"^\s*[=:]\s*[\"']?", "")
-    return (F.when(kind.isin("phone", "card"), F.regexp_replace(found, r"\D", "")).when(kind == "secret", bare)
+    return (F.when(kind.isin("phone", "card"), _digits(found)).when(kind == "secret", bare).when(kind == "ip6", _full_address(found))
             .when(kind == "email", F.lower(found)).otherwise(found))
 
 
@@ -86,12 +115,8 @@ def _name(same: Column, key: str, attempt: int) -> Column:
 
 
 def _luhn_digit(digits: Column) -> Column:
-    """The check digit that makes a number of 15 digits a valid card number."""
-    total = F.lit(0)
-    for k in range(15):
-        d = F.substring(digits, k + 1, 1).cast("int")
-        total = total + (d if k % 2 else F.when(d > 4, 2 * d - 9).otherwise(2 * d))
-    return F.pmod(-total, F.lit(10)).cast("string")
+    """The check digit that makes a valid card number of the digits before it."""
+    return F.get(F.filter(F.array(*map(F.lit, "0123456789")), lambda d: F.call_function("luhn_check", F.concat(digits, d))), F.lit(0))
 
 
 def surrogate(kind: Column, same: Column, key: str, attempt: int) -> Column:
@@ -105,10 +130,13 @@ def surrogate(kind: Column, same: Column, key: str, attempt: int) -> Column:
         .when(c.rlike("[A-Z]"), F.upper(at(letters, i))).when(c.rlike(r"[^\x00-\x7F]"), at(letters, i)).otherwise(c))), "")
     octets = F.concat_ws(".", *[(F.conv(F.substring(digest, 2 * k + 1, 2), 16, 10).cast("int") % 254 + 1).cast("string") for k in range(4)])
     mail = F.concat(F.regexp_extract(shaped, "^[^@]+", 0), F.lit("@"), F.substring(letters, 100, 6), F.lit(".example.com"))
-    card = F.concat(F.substring(same, 1, 1), F.substring(digits, 1, 14))
-    # A phone number keeps its country code; no group of its other digits starts with 0.
-    phone = F.concat(F.substring(same, F.lit(1), F.length(same) - 10), F.lit("2"), F.substring(digits, 1, 9))
-    return (F.when(kind == "email", mail).when(kind == "ip", octets).when(kind == "card", F.concat(card, _luhn_digit(card)))
+    card = F.concat(F.substring(same, 1, 1), F.substring(digits, F.lit(1), F.length(same) - 2))
+    groups = F.array(F.lit("2001"), F.lit("db8"), *[F.substring(digest, 4 * k + 1, 4) for k in range(6)])
+    # A phone number keeps its country code or leading 0. There are few short ones, so later attempts add digits.
+    n = F.length(same)
+    code = F.when(same.startswith("0"), 1).when(n <= 10, 0).when((n == 11) & same.rlike("^[178]"), 1).otherwise(F.least(F.greatest(n - 10, F.lit(2)), F.lit(3)))
+    phone = F.concat(F.substring(same, F.lit(1), code), F.lit("2"), F.substring(digits, F.lit(1), n - code - 1 + max(0, attempt - 1)))
+    return (F.when(kind == "email", mail).when(kind == "ip", octets).when(kind == "ip6", _bare_groups(groups)).when(kind == "card", F.concat(card, _luhn_digit(card)))
             .when(kind == "phone", phone).when(kind == "secret", shaped).otherwise(_name(same, key, attempt)))
 
 
@@ -163,13 +191,14 @@ def replace_personal_data(df: DataFrame, key: str, doc: str = "doc_id", text: st
     path = fresh_folder(df.sparkSession, "mentions")
     mentions.write.parquet(path)
     mentions = df.sparkSession.read.parquet(path)
-    known = dictionary(mentions.select("kind", "same").distinct(), key)
-    new = mentions.join(known, ["kind", "same"]).select("_doc", "place", _written(F.col("kind"), F.col("found"), F.col("surrogate")).alias("new"))
-    new = new.groupBy("_doc").agg(F.array_sort(F.collect_list(F.struct("place", "new"))).alias("_new"))
+    known = dictionary(mentions.filter("kind is not null").select("kind", "same").distinct(), key)
+    new = mentions.join(known, ["kind", "same"], "left").select(
+        "_doc", "place", F.when(F.col("kind").isNull(), F.col("found")).otherwise(_written(F.col("kind"), F.col("found"), F.col("surrogate"))).alias("new"), F.col("kind").isNotNull().cast("int").alias("hit"))
+    new = new.groupBy("_doc").agg(F.sum("hit").cast("int").alias("_hits"), F.array_sort(F.collect_list(F.struct("place", "new"))).alias("_new"))
     # Only texts with personal data are joined; the others stay where they are.
     rows, concerned = df.select(*others(df, "n_replaced")), F.coalesce(F.col(text).rlike(ANY), F.lit(False))
     gaps = F.split(text, ANY)
     whole = F.array_join(F.zip_with(gaps, "_new", lambda g, n: F.concat(g, F.coalesce(n["new"], F.lit("")))), "")
     replaced = rows.filter(concerned).join(new, F.col(doc) == F.col("_doc"))
-    replaced = replaced.withColumn(text, whole).withColumn("n_replaced", F.size("_new")).drop("_doc", "_new")
+    replaced = replaced.withColumn(text, whole).withColumn("n_replaced", F.col("_hits")).drop("_doc", "_hits", "_new")
     return rows.filter(~concerned).withColumn("n_replaced", F.lit(0)).unionByName(replaced)

@@ -140,6 +140,25 @@ def test_surrogates_keep_kind_and_identity(spark):
     assert out[2].endswith("Version 3.0 of 2024.")
 
 
+# Made-up numbers and addresses; the card numbers are those that payment services publish for tests.
+@pytest.mark.parametrize("shape, found", [
+    (r"\+33 \d \d\d \d\d \d\d \d\d", "+33 6 12 34 56 78"), (r"\+49 \d\d \d{8}", "+49 30 12345678"), (r"\+1\d{10}", "+15551234567"),
+    (r"0\d \d\d \d\d \d\d \d\d", "06 12 34 56 78"), (r"0\d\d \d{8}", "030 12345678"), (r"\(0\d\d\) \d{7}", "(030) 1234567"), (r"\d{3} \d{3} \d{3}", "612 345 678"),
+    (r"8 \(\d{3}\) \d{3}-\d\d-\d\d", "8 (495) 123-45-67"), (r"3\d{3} \d{6} \d{5}", "3782 822463 10005"), (r"4\d{12}", "4222222222222"), (r"6\d{18}", "6304000000000000000"),
+    (r"2001:db8(:[0-9a-f]{1,4}){6}", "fe80::1ff:fe23:4567:890a"), (r"2001:db8(:[0-9a-f]{1,4}){6}", "2a02:8109:9c40:1b2c:0:0:0:1"), (r"2001:db8(:[0-9a-f]{1,4}){6}", "2a02::1"),
+])
+def test_personal_numbers_of_many_shapes(spark, shape, found):
+    df = spark.createDataFrame([(1, f"It is {found}, he said.")], "doc_id long, text string")
+    row = surrogates.replace_personal_data(df, "k").first()
+    assert found not in row["text"] and re.fullmatch(f"It is {shape}, he said\\.", row["text"]) and row["n_replaced"] == 1
+
+
+def test_other_numbers_stay(spark):
+    texts = ["On 01/02/2024 at 12:30:45, or 01.02.2024 12:30, std::add and a::b", "Part 3782 822463 10006 of 4222222222223, 1 000 000 in all, 2024-01-02"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [(r["text"], r["n_replaced"]) for r in surrogates.replace_personal_data(df, "k").orderBy("doc_id").collect()] == [(t, 0) for t in texts]
+
+
 def test_there_are_surnames_for_any_number_of_names(spark, monkeypatch):
     monkeypatch.setattr(surrogates, "SYLLABLES", {"latin": ["ba", "del"], "cyrillic": ["ба", "вел"]})  # 16 surnames of four syllables
     names = spark.range(60).select(F.lit("name").alias("kind"), F.concat(F.lit("Mr Smith"), F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")).alias("same"))
