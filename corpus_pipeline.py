@@ -25,9 +25,9 @@ def quality_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def near_copy_removal(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keeps the document with the smallest doc_id of each group of near-copies."""
+    """Keeps the document with the smallest doc_id of each group of near-copies, once however often its row is repeated."""
     first = near_copies.near_copy_groups(docs).filter("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -38,8 +38,9 @@ def personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Takes each source up to its target weight: whole documents, once for each time the mix begins one."""
     pieces = mixing.mix(docs, "doc_id", "source", F.size(word_list(F.col("text"))))
-    taken = pieces.filter("words > 0 and start = 0").select("doc_id")
-    return docs.join(taken, "doc_id").select(*docs.columns)
+    taken = pieces.filter("words > 0 and start = 0").groupBy("doc_id").agg(F.count(F.lit(1)).cast("int").alias("_times"))
+    rows = docs.dropDuplicates(["doc_id"]).join(taken, "doc_id")
+    return rows.withColumn("_time", F.explode(F.sequence(F.lit(1), "_times"))).select(*docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
