@@ -182,23 +182,24 @@ def replace_personal_data(df: DataFrame, key: str, doc: str = "doc_id", text: st
     """All rows of df with the personal data in their texts replaced, and `n_replaced`, its number of mentions.
 
     E-mail and IP addresses, phone and card numbers, secrets after `token =` and the like, and names
-    after a title are found. `doc` tells documents apart; rows that repeat it must have equal texts.
+    after a title are found. Rows may repeat `doc` or have none.
     Texts without personal data, nulls and empty ones stay as they are. Columns called n_replaced
     are replaced.
     """
-    mentions = df.select(F.col(doc).alias("_doc"), F.posexplode(F.regexp_extract_all(F.col(text), F.lit(ANY), F.lit(0))).alias("place", "found"))
+    # A row is known by its text too, as several may have no `doc`.
+    mentions = df.select(F.col(doc).alias("_doc"), F.xxhash64(text).alias("_hash"), F.posexplode(F.regexp_extract_all(F.col(text), F.lit(ANY), F.lit(0))).alias("place", "found"))
     mentions = mentions.distinct().withColumn("kind", _kind(F.col("found"))).withColumn("same", _same(F.col("kind"), F.col("found")))
     path = fresh_folder(df.sparkSession, "mentions")
     mentions.write.parquet(path)
     mentions = df.sparkSession.read.parquet(path)
     known = dictionary(mentions.filter("kind is not null").select("kind", "same").distinct(), key)
     new = mentions.join(known, ["kind", "same"], "left").select(
-        "_doc", "place", F.when(F.col("kind").isNull(), F.col("found")).otherwise(_written(F.col("kind"), F.col("found"), F.col("surrogate"))).alias("new"), F.col("kind").isNotNull().cast("int").alias("hit"))
-    new = new.groupBy("_doc").agg(F.sum("hit").cast("int").alias("_hits"), F.array_sort(F.collect_list(F.struct("place", "new"))).alias("_new"))
+        "_doc", "_hash", "place", F.when(F.col("kind").isNull(), F.col("found")).otherwise(_written(F.col("kind"), F.col("found"), F.col("surrogate"))).alias("new"), F.col("kind").isNotNull().cast("int").alias("hit"))
+    new = new.groupBy("_doc", "_hash").agg(F.sum("hit").cast("int").alias("_hits"), F.array_sort(F.collect_list(F.struct("place", "new"))).alias("_new"))
     # Only texts with personal data are joined; the others stay where they are.
     rows, concerned = df.select(*others(df, "n_replaced")), F.coalesce(F.col(text).rlike(ANY), F.lit(False))
     gaps = F.split(text, ANY)
     whole = F.array_join(F.zip_with(gaps, "_new", lambda g, n: F.concat(g, F.coalesce(n["new"], F.lit("")))), "")
-    replaced = rows.filter(concerned).join(new, F.col(doc) == F.col("_doc"))
-    replaced = replaced.withColumn(text, whole).withColumn("n_replaced", F.col("_hits")).drop("_doc", "_hits", "_new")
+    replaced = rows.filter(concerned).join(new, F.col(doc).eqNullSafe(F.col("_doc")) & (F.xxhash64(text) == F.col("_hash")))
+    replaced = replaced.withColumn(text, whole).withColumn("n_replaced", F.col("_hits")).drop("_doc", "_hash", "_hits", "_new")
     return rows.filter(~concerned).withColumn("n_replaced", F.lit(0)).unionByName(replaced)

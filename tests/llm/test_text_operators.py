@@ -159,6 +159,13 @@ def test_other_numbers_stay(spark):
     assert [(r["text"], r["n_replaced"]) for r in surrogates.replace_personal_data(df, "k").orderBy("doc_id").collect()] == [(t, 0) for t in texts]
 
 
+def test_texts_without_an_id_keep_their_rows(spark):
+    # Made-up personal data.
+    df = spark.createDataFrame([(None, "a@b.example.com"), (None, "c@d.example.com and x"), (None, "plain"), (1, "a@b.example.com")], "doc_id long, text string")
+    out = surrogates.replace_personal_data(df, "k").collect()
+    assert len(out) == 4 and sum(r["doc_id"] is None for r in out) == 3 and sum(r["text"].endswith(" and x") for r in out) == 1
+
+
 def test_there_are_surnames_for_any_number_of_names(spark, monkeypatch):
     monkeypatch.setattr(surrogates, "SYLLABLES", {"latin": ["ba", "del"], "cyrillic": ["ба", "вел"]})  # 16 surnames of four syllables
     names = spark.range(60).select(F.lit("name").alias("kind"), F.concat(F.lit("Mr Smith"), F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")).alias("same"))
