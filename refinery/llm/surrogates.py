@@ -33,8 +33,11 @@ MALE, FEMALE = ("Mr", "Herr", "Monsieur", "Señor", "Sr", "господин"), (
 NEUTRAL = ("Dr", "Prof")
 NAME = rf"\b(?:{'|'.join(MALE + FEMALE + NEUTRAL)})\b\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?"
 #: What is looked for, in the order of precedence.
-KINDS = {"email": EMAIL, "card": CARD, "ip": IP, "ip6": IP6, "phone": f"(?:{PHONE})|(?:{ABROAD})|(?:{NATIONAL})", "number": NUMBER, "secret": SECRET, "name": NAME}
-ANY = "|".join(f"(?:{p})" for p in KINDS.values())
+KINDS = {"email": EMAIL, "card": CARD, "ip": IP, "phone": f"(?:{PHONE})|(?:{ABROAD})|(?:{NATIONAL})", "number": NUMBER, "ip6": IP6, "secret": SECRET, "name": NAME}
+#: Kinds by the characters that their mentions begin with, which alone rule out most places in a text.
+BEGINS = {r"[\p{L}\p{N}_.+-]": ["email"], r"[\d+(]": ["card", "ip", "phone", "number"], "[0-9A-Fa-f:]": ["ip6"], r"[\s=:]": ["secret"],
+          f"[{''.join(sorted({t[0] for t in MALE + FEMALE + NEUTRAL}))}]": ["name"]}
+ANY = "|".join(f"(?={begin})(?:{'|'.join(f'(?:{KINDS[k]})' for k in kinds)})" for begin, kinds in BEGINS.items())
 
 #: Given names by script and gender, and the syllables that surnames are made of.
 GIVEN = {
