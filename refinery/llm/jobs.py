@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from refinery.llm import chat, mixing, packing, quality, sharding, surrogates
 from refinery.llm.columns import word_list
+from refinery.llm.conversation_tree import member_digests, prefix_tree
 from refinery.llm.languages import LanguageModel
 from refinery.llm.near_copies import near_copy_groups
 from refinery.llm.neighbours import nearest_neighbours
-from refinery.session import apply_job_settings
+from refinery.llm.periodic_runs import periodic_runs
+from refinery.llm.toxicity import ToxicityModel
+from refinery.session import apply_job_settings, fresh_folder
 
 SHARDS = 16
 #: The key of the surrogates. Whoever runs this on private texts passes a secret one.
@@ -81,3 +84,34 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(spoken, 256).alias("turns_sha256"),
         F.length(learned).cast("long").alias("loss_chars"), F.sha2(learned, 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"), F.col("wrong_turn").cast("long").alias("wrong_turn"), "complete")
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is toxic, from a model that never sees the labels of a fifth of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    docs = table(spark, root, "documents")
+    scored = ToxicityModel.fit(docs, table(spark, root, "labels").filter(~held_out)).predict(docs)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def shared_beginnings(paths: DataFrame) -> DataFrame:
+    """Every different beginning of conversations given as paths, and a digest of those that end there."""
+    folder = fresh_folder(paths.sparkSession, "conversations")
+    paths.write.parquet(folder)
+    paths = paths.sparkSession.read.parquet(folder)
+    nodes = prefix_tree(paths).join(member_digests(paths), "content", "left")
+    return nodes.select(
+        "conv_id", "depth", F.col("parent").alias("parent_conv_id"), F.col("members").alias("n_convs"), F.col("children").alias("n_children"),
+        F.col("leaves").alias("n_leaves"), F.col("saved").alias("saved_tokens"), F.coalesce("digest", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
+
+
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """The periodic runs of every text: how many, the longest one, and digests of all runs and of the text without repeats."""
+    found = periodic_runs(docs)
+    longest = F.element_at(F.array_sort("runs", lambda a, b: F.when(a["length"] != b["length"], F.signum(b["length"] - a["length"])).when(
+        a["start"] != b["start"], F.signum(a["start"] - b["start"])).otherwise(F.signum(a["period"] - b["period"])).cast("int")), 1)
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("run", F.when(F.size("runs") > 0, longest)).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "run.start", "run.length", "run.period",
+        F.expr("1000 * run.length div run.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
