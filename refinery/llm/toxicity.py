@@ -52,9 +52,8 @@ def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = batch.column(1).to_pylist()
         least = [int(s[0].view(np.int64)) if len(s) else None for s in shingle_sets(texts, 5)]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(least, pa.int64()), pa.array([sorted({b for w in words(t) for b in terms(w)}) for t in texts], pa.list_(pa.int32()))],
-            names=["label", "least", "terms"])
+        held = [np.array(sorted({b for w in words(t) for b in terms(w)}), "<i4").tobytes() for t in texts]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(least, pa.int64()), pa.array(held, pa.binary())], names=["label", "least", "terms"])
 
 
 def _probability(score: np.ndarray) -> np.ndarray:
@@ -88,10 +87,10 @@ class ToxicityModel:
         first = [known.filter(F.col("label") == c).orderBy(F.xxhash64("_key"), "_key").limit(SAMPLE) for c in (0, 1)]
         texts = docs.select(F.col(key).alias("_doc"), F.col(text).alias("text"))
         chosen = texts.join(F.broadcast(first[0].unionByName(first[1])), F.col("_doc") == F.col("_key")).select("label", "text")
-        rows = chosen.mapInArrow(_described, "label int, least long, terms array<int>").collect()
+        rows = chosen.mapInArrow(_described, "label int, least long, terms binary").collect()
         rows = list({(r["label"], r["least"]): r for r in sorted(rows, key=lambda r: r["terms"])}.values())
         toxic = np.array([r["label"] for r in rows], float)
-        held = [np.array(r["terms"], np.int64) for r in rows]
+        held = [np.frombuffer(r["terms"], "<i4") for r in rows]
         buckets = informative(held, toxic)
         x = np.array([np.isin(buckets, h, assume_unique=True) for h in held], np.float32).reshape(len(held), len(buckets))
         own, weights = learn(x, toxic)
@@ -132,14 +131,15 @@ class ToxicityModel:
 
 def informative(held: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
     """The sorted buckets whose presence depends most on the label, by the chi-squared statistic."""
-    every, where = np.unique(np.concatenate([*held, np.empty(0, np.int64)]), return_inverse=True)
-    seen = np.bincount(where, minlength=len(every)).astype(float)
-    both = np.bincount(where, np.repeat(toxic, [len(h) for h in held]), len(every))
+    seen, both = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    for h, label in zip(held, toxic, strict=True):
+        seen[h] += 1
+        both[h] += label
     n, n1 = len(toxic), toxic.sum()
     spread = seen * (n - seen) * n1 * (n - n1)
-    chi2 = np.divide(n * (both * n - seen * n1) ** 2, spread, out=np.zeros(len(every)), where=spread > 0)
+    chi2 = np.divide(n * (both * n - seen * n1) ** 2, spread, out=np.zeros(BUCKETS), where=spread > 0)
     best = np.argsort(-chi2, kind="stable")[:TERMS]
-    return np.sort(every[best[chi2[best] >= LEAST_CHI2]])
+    return np.sort(best[chi2[best] >= LEAST_CHI2])
 
 
 def learn(x: np.ndarray, toxic: np.ndarray) -> tuple[float, np.ndarray]:
