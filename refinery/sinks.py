@@ -75,3 +75,20 @@ def export(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorife
     if fmt not in WRITERS:
         raise ValueError(f"unknown export format {fmt!r}")
     return WRITERS[fmt](df, path, mode)
+
+
+def replace_partitions(rows: DataFrame, path: str, by: list[str], touched: DataFrame) -> None:
+    """Put ``rows`` in place of the partitions that ``touched`` names by the columns ``by``; others stay.
+
+    ``touched`` has at least the partitions of ``rows``. One that has no rows any more is left empty,
+    as an overwrite alone would keep its old rows. ``rows`` must not be read from ``path`` itself.
+    A run that breaks off can be repeated.
+    """
+    spark = rows.sparkSession
+    write = rows.hint("rebalance", *by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    write.partitionBy(*by).parquet(path)
+    match = [touched[c].eqNullSafe(rows[c]) for c in by]
+    empty = rows.drop(*by).limit(0)
+    for gone in touched.join(rows.select(*by).distinct(), match, "left_anti").distinct().toLocalIterator():
+        part = "/".join(f"{c}={'__HIVE_DEFAULT_PARTITION__' if gone[c] is None else gone[c]}" for c in by)
+        spark.createDataFrame([], empty.schema).write.mode("overwrite").parquet(f"{path}/{part}")
