@@ -137,12 +137,16 @@ GOLD_NAMES = {
 
 
 def run_gold(spark: SparkSession, silver: DataFrame, out: str, run_time: dt.datetime,
-             entity: str | None = None, date: str | None = None, amount: str | None = None) -> GoldTables:
-    """Build and write the Gold tables; the fact is written once and every aggregate reads it."""
+             entity: str | None = None, date: str | None = None, amount: str | None = None,
+             mode: str = "errorifexists") -> GoldTables:
+    """Build and write the Gold tables; the fact is written once and every aggregate reads it.
+
+    With ``mode`` "overwrite" they replace those written before.
+    """
     r = roles.bind_roles(silver.schema, entity, date, amount)
     fact_path = os.path.join(out, GOLD_NAMES["fact"])
     carry = (["batch_id"] if "batch_id" in silver.columns else []) + ([r.entity] if r.entity else [])
-    write_parquet(fact_transactions(silver, r.entity, r.date, r.amount, carry=carry), fact_path)
+    write_parquet(fact_transactions(silver, r.entity, r.date, r.amount, carry=carry), fact_path, mode)
     fact = _reread(spark, fact_path)
     summary = entity_summary(fact, clock_column(run_time))
     # The dimension needs each row's entity and batch time, both on the written
@@ -161,10 +165,10 @@ def run_gold(spark: SparkSession, silver: DataFrame, out: str, run_time: dt.date
     written = {}
     for key in ["dim", "daily", "ltv", "summary"]:
         path = os.path.join(out, GOLD_NAMES[key])
-        write_parquet(getattr(tables, key), path)
+        write_parquet(getattr(tables, key), path, mode)
         written[key] = _reread(spark, path)
     kpi_path = os.path.join(out, GOLD_NAMES["kpis"])
-    write_parquet(gold_kpis(written["summary"], clock_column(run_time)), kpi_path)
+    write_parquet(gold_kpis(written["summary"], clock_column(run_time)), kpi_path, mode)
     return GoldTables(fact, written["dim"], written["daily"], written["ltv"], written["summary"], _reread(spark, kpi_path))
 
 
