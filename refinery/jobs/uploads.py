@@ -6,8 +6,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from refinery.functions.text import strip_unicode
 from refinery.jobs import common
-from refinery.operators.landing import upload_manifest
+from refinery.operators.landing import land, upload_manifest
+from refinery.plans.medallion import run_clock, run_gold, run_silver
 from refinery.session import fresh_folder
 from refinery.sinks import write_parquet
 from refinery.sources.blobs import SALES_COLUMNS, decode_rows, headers, typed_blobs
@@ -79,3 +81,26 @@ def schema_drift_by_file(spark: SparkSession, root: str) -> DataFrame:
         F.exists("header", lambda x: F.array_contains(canon, F.lower(x)) & ~F.array_contains(canon, x)).alias("case_differs"),
         (F.array_distinct(matched) != canon_present).alias("order_differs"),
     )
+
+
+#: Columns of uploaded sales that hold whole numbers.
+WHOLE_NUMBERS = ["sale_id", "quantity", "store_id", "product_id"]
+
+
+def uploaded_files_to_gold(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """From uploaded CSV files and workbooks, as bytes, to the customer summary.
+
+    Writes the three layers, rejected rows and ``unread_files`` (unsupported or damaged ones) below
+    ``out``, or a fresh folder. Text that isn't a whole number within 64 bits becomes null in columns
+    that hold such numbers.
+    """
+    out = out or fresh_folder(spark, "files-to-gold")
+    typed, upl = _typed(spark, root), common.uploads(spark, root)
+    read = headers(typed).filter("decoded = 'yes'").select("file_id")
+    write_parquet(typed.join(read, "file_id", "left_anti").select("file_id", "file_name", F.col("reader").isNotNull().alias("supported")), os.path.join(out, "unread_files"))
+    landed = land(decode_rows(typed), upl, position=["file_id", "line_no"])
+    bronze = spark.read.schema(landed.schema).parquet(write_parquet(landed, os.path.join(out, "bronze")))
+    whole = lambda c: F.regexp_extract(strip_unicode(F.col(c)), r"^([+-]?[0-9]+)(\.0+)?$", 1).try_cast("long")
+    silver = run_silver(spark, bronze.withColumns({c: whole(c) for c in WHOLE_NUMBERS}), os.path.join(out, "silver_layer"), run_clock(),
+                        batch_bound=common.batch_bound(upl), keys=common.SALES_KEYS).silver
+    return run_gold(spark, silver, os.path.join(out, "gold_layer"), run_clock(), entity="name", date="sale_date", amount="amount").summary

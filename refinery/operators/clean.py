@@ -11,8 +11,8 @@ the columns its naming rule selects (see ``refinery.operators.roles``):
 5. the first row per (batch, keys, validity) in upload order is kept, later
    copies are quarantined as duplicates; a valid and an invalid copy both stay.
 
-Validity depends on row-local values only, so deduplication is decided before
-the median fill. Deduplication is an aggregation of each group's first row
+Validity mostly depends on row-local values only, so deduplication is decided before
+the median fill, unless a filled column is itself checked for negative values. Deduplication is an aggregation of each group's first row
 followed by a join back, rather than a window, so partial aggregation and
 adaptive skew-join splitting keep a hot key from landing on one task.
 """
@@ -32,10 +32,13 @@ from refinery.functions.rules import email_ok, phone_ok
 from refinery.functions.text import normalize_text
 from refinery.operators import roles
 from refinery.operators.landing import ROW_ORDER
+from refinery.operators.ranking import exact_medians
 
 VALID = "is_valid_record"
 REASON = "error_reason"
 DUPLICATE_REASON = "Duplicate record"
+#: Lineage that Silver always has; where a table lacks it, it is empty.
+REQUIRED_LINEAGE = ["_source_system", "_ingestion_timestamp"]
 #: Columns Silver renames because it sets them itself.
 RENAMED = {"status": "raw_status"}
 
@@ -62,7 +65,12 @@ def plan_cleaning(
     date_cols: list[str] | None = None,
     batch_col: str | None = "batch_id",
 ) -> CleanPlan:
-    """Resolve the column lists of every cleaning rule from the schema."""
+    """Resolve the column lists of every cleaning rule from the schema.
+
+    Rows of a table without ``batch_col`` belong to one batch if their batch time is the same.
+    """
+    if batch_col and batch_col not in schema.fieldNames():
+        batch_col = "_ingestion_timestamp"
     users = roles.user_columns(schema)
     keys = roles.infer_keys(schema) if keys is None else list(keys)
     text = [c for c in users if c in roles.TEXT_COLUMNS]
@@ -106,8 +114,13 @@ class SilverResult:
             df.unpersist()
 
 
-def _neg(schema: StructType, c: str) -> Column:
-    return F.coalesce(parse_number(F.col(c), schema[c].dataType) < 0, F.lit(False))
+def _filled(c: str) -> Column:
+    return F.coalesce(clean_double(F.col(c)), F.col(f"_med_{c}"))
+
+
+def _neg(schema: StructType, plan: CleanPlan, c: str) -> Column:
+    value = _filled(c) if c in plan.impute else parse_number(F.col(c), schema[c].dataType)
+    return F.coalesce(value < 0, F.lit(False))
 
 
 def _missing(schema: StructType, c: str) -> Column:
@@ -116,13 +129,15 @@ def _missing(schema: StructType, c: str) -> Column:
 
 
 def quality_columns(schema: StructType, plan: CleanPlan) -> list[Column]:
-    """``is_valid_record`` and ``error_reason`` from row-local checks.
+    """``is_valid_record`` and ``error_reason`` from the row's values.
+
+    A money column that is filled has its fill value at hand as ``_med_<column>``.
 
     Reason order: imputations in column order, negatives in rule order, phone,
     e-mail. Imputation is recorded but never invalidates a row.
     """
     imputed = [(F.when(_missing(schema, c), F.lit(f"Imputed {c}"))) for c in plan.impute]
-    hits = [(_neg(schema, c), f"Negative {c}") for c in plan.non_negative]
+    hits = [(_neg(schema, plan, c), f"Negative {c}") for c in plan.non_negative]
     if plan.phone:
         hits.append((~phone_ok(F.col(plan.phone)), "Invalid phone format"))
     if plan.email:
@@ -147,6 +162,7 @@ def clean(
     batch_col: str | None = "batch_id",
     batch_bound: int | None = None,
     persist: bool = False,
+    many_values: bool = False,
 ) -> SilverResult:
     """Clean Bronze rows into Silver rows, per batch.
 
@@ -154,7 +170,8 @@ def clean(
     upload manifest); with it the per-batch fill values are broadcast. With
     ``persist`` the deduplicated rows are kept (memory, then disk) so that
     writing Silver and the rejected rows runs the cleaning once; call
-    ``release()`` on the result afterwards.
+    ``release()`` on the result afterwards. ``many_values`` finds medians by range partitions, so that no
+    task holds all values of a batch; use it for columns such as amounts in very large batches.
     """
     if ROW_ORDER not in bronze.columns:
         bronze = bronze.withColumn(ROW_ORDER, F.struct(F.monotonically_increasing_id().alias("i")))
@@ -174,7 +191,23 @@ def clean(
         null_rejects = bronze.limit(0).select(*body, F.lit(None).cast("string").alias("reject_reason"))
         kept = bronze
 
-    flagged = kept.select(*bronze.columns, *quality_columns(schema, plan))
+    med_aggs = [F.coalesce(F.median(clean_double(F.col(c))), F.lit(0.0)).alias(f"_med_{c}") for c in plan.impute]
+    if med_aggs and batch:
+        medians = exact_medians(kept, plan.impute, plan.batch) if many_values else kept.groupBy(*batch).agg(*med_aggs)
+    else:
+        medians = kept.agg(*med_aggs) if med_aggs else kept.select(*batch).distinct()
+
+    def with_medians(df: DataFrame) -> DataFrame:
+        if med_aggs and batch:
+            bounded = bounded_broadcast(medians, known_rows=batch_bound) if batch_bound is not None else medians
+            m = bounded.select(*[F.col(c).alias(f"_m_{c}") for c in batch], *[f"_med_{c}" for c in plan.impute])
+            return df.join(m, df[plan.batch].eqNullSafe(m[f"_m_{plan.batch}"]), "left")
+        fills = medians.first().asDict() if med_aggs else {}
+        return df.select("*", *[F.lit(v).cast("double").alias(k) for k, v in fills.items()])
+
+    early = any(c in plan.non_negative for c in plan.impute)
+    fills = [f"_med_{c}" for c in plan.impute] if early else []
+    flagged = (with_medians(kept) if early else kept).select(*bronze.columns, *fills, *quality_columns(schema, plan))
 
     group_cols = batch + plan.keys + [VALID]
     if plan.keys:
@@ -197,24 +230,12 @@ def clean(
         survivors = flagged
         dup_rejects = null_rejects.limit(0)
 
-    med_aggs = [F.coalesce(F.median(clean_double(F.col(c))), F.lit(0.0)).alias(f"_med_{c}") for c in plan.impute]
-    if med_aggs and batch:
-        medians = kept.groupBy(*batch).agg(*med_aggs)
-        bounded = bounded_broadcast(medians, known_rows=batch_bound) if batch_bound is not None else medians
-        m = bounded.select(*[F.col(c).alias(f"_m_{c}") for c in batch], *[f"_med_{c}" for c in plan.impute])
-        survivors = survivors.join(m, survivors[plan.batch].eqNullSafe(m[f"_m_{plan.batch}"]), "left")
-    elif med_aggs:
-        medians = kept.agg(*med_aggs)
-        fills = medians.first().asDict()
-        survivors = survivors.select("*", *[F.lit(v).cast("double").alias(k) for k, v in fills.items()])
-    else:
-        medians = kept.select(*batch).distinct()
-
+    survivors = survivors if early else with_medians(survivors)
     out = []
     for c in body:
         dt = schema[c].dataType
         if c in plan.impute:
-            out.append(F.coalesce(clean_double(F.col(c)), F.col(f"_med_{c}")).alias(c))
+            out.append(_filled(c).alias(c))
         elif c in plan.numeric:
             out.append(parse_number(F.col(c), dt).alias(c))
         elif c in plan.text:
@@ -227,6 +248,7 @@ def clean(
             out.append(F.col(c))
     silver = survivors.select(
         *out,
+        *[F.lit("").alias(c) for c in REQUIRED_LINEAGE if c not in body],
         F.col(VALID),
         F.col(REASON),
         F.lit("validated").alias("status"),
@@ -235,7 +257,7 @@ def clean(
     )
     rejected = null_rejects.unionByName(dup_rejects)
     groups_out = groups.select(*group_cols, "_first", (F.col("_rows") - 1).alias("duplicates"))
-    return SilverResult(silver, rejected, flagged, groups_out, medians, plan, kept_refs)
+    return SilverResult(silver, rejected, flagged.drop(*fills), groups_out, medians, plan, kept_refs)
 
 
 def impute_report(result: SilverResult, column: str) -> DataFrame:
@@ -252,7 +274,7 @@ def impute_report(result: SilverResult, column: str) -> DataFrame:
     missing = _missing(flagged.schema, column)
     return flagged.select(
         "*",
-        F.coalesce(clean_double(F.col(column)), F.col(f"_med_{column}")).alias("_filled"),
+        _filled(column).alias("_filled"),
         missing.alias("imputed"),
     )
 

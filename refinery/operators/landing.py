@@ -7,7 +7,9 @@ batch share one ``_ingestion_timestamp`` however they arrive.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+import functools
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from refinery.functions.dates import batch_time_text
 from refinery.functions.joins import bounded_broadcast
@@ -121,38 +123,41 @@ def _common_type(types):
     return StringType()
 
 
-def union_sources(sources: list[tuple[str, DataFrame]], batch_time: str, source_system: str = "uploaded_files") -> DataFrame:
-    """Stamp several named sources with lineage and stack them by column name.
+def stack_by_name(tables: list[DataFrame]) -> list[DataFrame]:
+    """The tables with the same columns in order of first appearance; a column that one lacks is null there.
 
-    Columns keep their first-appearance order; a column a source lacks is
-    null; a column typed differently across sources is aligned first (mixed
-    numbers to double, other conflicts to text), because Spark would otherwise
-    pick one type and fail at run time. ``batch_time`` is the one batch time
-    string shared by all sources.
+    Names that differ only in case are one column, called as it first appears. A column typed
+    differently is aligned first (mixed numbers to double, other conflicts to text), because Spark
+    would otherwise pick one type and fail at run time.
     """
-    if not sources:
-        raise ValueError("no sources to land")
-    order: list[str] = []
+    names: dict[str, str] = {}
     types: dict[str, list] = {}
-    for _, df in sources:
+    for df in tables:
         for f in df.schema.fields:
-            if f.name not in types:
-                order.append(f.name)
-                types[f.name] = []
-            types[f.name].append(f.dataType)
-    target = {c: _common_type(ts) for c, ts in types.items()}
+            names.setdefault(f.name.lower(), f.name)
+            types.setdefault(f.name.lower(), []).append(f.dataType)
+    target = {key: _common_type(ts) for key, ts in types.items()}
+    aligned = []
+    for df in tables:
+        own = {c.lower(): F.col(f"`{c}`") for c in df.columns}
+        aligned.append(df.select(*[own.get(key, F.lit(None)).cast(target[key]).alias(name) for key, name in names.items()]))
+    return aligned
+
+
+def union_sources(sources: list[tuple[str, DataFrame]], batch_time: str, source_system: str = "uploaded_files",
+                  spark: SparkSession | None = None) -> DataFrame:
+    """Stamp several named sources with lineage and stack them by column name (see :func:`stack_by_name`).
+
+    A column named like a lineage column is kept as ``raw_<name>``. ``batch_time`` is the one batch
+    time string shared by all sources. Without sources the table is empty and has the lineage columns only.
+    """
+    stamp = {"_ingestion_timestamp": batch_time, "_source_system": source_system, "source_file": None, "layer": "bronze"}
+    if not sources:
+        spark = spark or SparkSession.active()
+        return spark.createDataFrame([], ", ".join(f"{c} string" for c in stamp))
+    renamed = [df.withColumnsRenamed({c: f"raw_{c}" for c in df.columns if c.lower() in {*stamp, ROW_ORDER}}) for _, df in sources]
     stamped = []
-    for position, (name, df) in enumerate(sources):
-        cols = [(F.col(f"`{c}`").cast(target[c]) if c in df.columns else F.lit(None).cast(target[c])).alias(c) for c in order]
-        stamped.append(df.select(
-            *cols,
-            F.lit(batch_time).alias("_ingestion_timestamp"),
-            F.lit(source_system).alias("_source_system"),
-            F.lit(name).alias("source_file"),
-            F.lit("bronze").alias("layer"),
-            F.struct(F.lit(position).alias("source"), F.monotonically_increasing_id().alias("i")).alias(ROW_ORDER),
-        ))
-    out = stamped[0]
-    for df in stamped[1:]:
-        out = out.unionByName(df)
-    return out
+    for position, ((name, _), df) in enumerate(zip(sources, stack_by_name(renamed), strict=True)):
+        order = F.struct(F.lit(position).alias("source"), F.monotonically_increasing_id().alias("i"))
+        stamped.append(df.select("*", *[F.lit(v or name).alias(c) for c, v in stamp.items()], order.alias(ROW_ORDER)))
+    return functools.reduce(DataFrame.unionByName, stamped)

@@ -34,7 +34,7 @@ def fact_transactions(
     ``transaction_id`` hashes the row's identity, by default its deduplication
     key (batch, id keys, validity), which is unique per Silver row and stable
     across runs. Without id keys the identity is the batch time and upload
-    order; without those, the row's content.
+    order; without those, the row's content and its number among equal rows.
     Entity falls back to 'UNKNOWN' when null; a missing date role falls back to
     the batch date; a missing amount role counts each row as 1; a null amount is 0.
     Price is never multiplied by quantity. ``carry`` appends Silver columns as
@@ -50,12 +50,14 @@ def fact_transactions(
         elif ROW_ORDER in cols:
             identity = [c for c in ["_ingestion_timestamp", ROW_ORDER] if c in cols]
         else:
-            identity = list(cols)
+            equal = Window.partitionBy(F.xxhash64(*cols), *cols).orderBy(F.lit(1))
+            silver = silver.withColumn("_occurrence", F.row_number().over(equal))
+            identity = [*cols, "_occurrence"]
     ent = entity_text(F.col(r.entity), schema[r.entity].dataType) if r.entity else F.lit(None).cast("string")
     if r.date:
         day = F.to_date(F.col(r.date))
     elif "_ingestion_timestamp" in cols:
-        day = F.to_date(F.substring("_ingestion_timestamp", 1, 10))
+        day = F.substring("_ingestion_timestamp", 1, 10).try_cast("date")
     else:
         day = F.lit(None).cast("date")
     amt = F.coalesce(F.col(r.amount).cast("double"), F.lit(0.0)) if r.amount else F.lit(1.0)
@@ -92,7 +94,7 @@ def dim_entities(silver: DataFrame, entity: str | None = None) -> DataFrame:
         "entity_id",
         hashed_id("ENT_", F.col("entity_id")).alias("entity_key"),
         F.col("entity_id").alias("entity_name"),
-        F.to_date(F.substring("first_seen", 1, 10)).alias("entity_acquisition_date"),
+        F.substring("first_seen", 1, 10).try_cast("date").alias("entity_acquisition_date"),
         "total_records",
         "first_seen",
         "last_seen",

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from refinery.functions.numbers import clean_double
 from refinery.session import work_root
 
 
@@ -39,6 +40,27 @@ def value_ranks(df: DataFrame, value: str, ascending: bool = True, partitions: i
         *keys, value, (F.col("_off") + F.col("_before") + 1).alias("rank"))
 
 
+def exact_medians(df: DataFrame, columns: list[str], by: str) -> DataFrame:
+    """The median of each numeric column per value of ``by``, as ``_med_<column>``; 0 where there are no numbers.
+
+    With an even count it is the mean of the two middle values. Values are ranked over range
+    partitions, so a group may have any number of different ones. Rows with a null ``by`` are one group.
+    """
+    value = lambda c: F.struct(F.lit(c).alias("column"), clean_double(F.col(c)).alias("value"))
+    long = df.select(F.col(by).alias("_by"), F.explode(F.array(*map(value, columns))).alias("c")).select(
+        F.struct("_by", "c.column").alias("group"), "c.value").filter("value is not null")
+    middle = long.groupBy("group").agg(F.count(F.lit(1)).alias("n")).withColumnRenamed("group", "g")
+    ranked = value_ranks(long, "value", by="group")
+    # The value at a position is the largest one that starts at it or before.
+    at = lambda position: F.max(F.when(F.col("rank") <= F.expr(position), F.col("value")))
+    medians = ranked.join(middle, ranked["group"] == middle["g"]).groupBy("group").agg(((at("(n + 1) div 2") + at("n div 2 + 1")) / 2).alias("median"))
+    wide = medians.groupBy(F.col("group._by").alias("_by")).agg(
+        *[F.max(F.when(F.col("group.column") == c, F.col("median"))).alias(f"_med_{c}") for c in columns])
+    groups = df.select(by).distinct()
+    return groups.join(wide, groups[by].eqNullSafe(wide["_by"]), "left").select(
+        by, *[F.coalesce(f"_med_{c}", F.lit(0.0)).alias(f"_med_{c}") for c in columns])
+
+
 def quintile_score(rank: str, n: int | str) -> F.Column:
     """Score 1..5 from a rank among ``n`` items: 1 + floor(5 (rank - 1) / n)."""
     total = F.col(n) if isinstance(n, str) else F.lit(n)

@@ -34,9 +34,9 @@ def user_columns(schema: StructType, extra_control: set[str] | None = None) -> l
 
 
 def infer_keys(schema: StructType) -> list[str]:
-    """Key columns: user columns whose lower-cased name contains 'id'; else 'name'; else none."""
+    """Key columns: user columns whose lower-cased name contains 'id' or is 'code'; else 'name'; else none."""
     users = user_columns(schema)
-    keys = [c for c in users if "id" in c.lower()]
+    keys = [c for c in users if "id" in c.lower() or c.lower() == "code"]
     if keys:
         return keys
     return ["name"] if "name" in users else []

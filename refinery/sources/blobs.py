@@ -13,6 +13,7 @@ import csv
 import io
 import re
 import zipfile
+from collections import deque
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
@@ -91,21 +92,27 @@ def _first_sheet_path(z: zipfile.ZipFile) -> str:
     raise ValueError("first sheet not found")
 
 
+def _plain_text(item) -> str:
+    """The text of a string item or inline string; hints on how to pronounce it aren't part of it."""
+    parts = [x for child in item for x in ([child] if child.tag.endswith("}t") else child.findall("m:t", _NS) if child.tag.endswith("}r") else [])]
+    return "".join(x.text or "" for x in parts)
+
+
 def _workbook_records(content: bytes):
     z = zipfile.ZipFile(io.BytesIO(content))
     shared = []
     if "xl/sharedStrings.xml" in z.namelist():
         sst = ElementTree.fromstring(z.read("xl/sharedStrings.xml"))
         for si in sst.findall("m:si", _NS):
-            shared.append("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")))
+            shared.append(_plain_text(si))
     sheet = ElementTree.fromstring(z.read(_first_sheet_path(z)))
     for row in sheet.iter(f"{{{_NS['m']}}}row"):
-        cells = {}
+        cells, at = {}, -1
         for c in row.findall("m:c", _NS):
             t = c.get("t")
             if t == "inlineStr":
                 is_ = c.find("m:is", _NS)
-                value = "".join(x.text or "" for x in is_.iter(f"{{{_NS['m']}}}t")) if is_ is not None else None
+                value = _plain_text(is_) if is_ is not None else None
             else:
                 v = c.find("m:v", _NS)
                 raw = v.text if v is not None else None
@@ -121,7 +128,9 @@ def _workbook_records(content: bytes):
                     value = _number_text(raw)
             if value == "":
                 value = None
-            cells[_col_index(c.get("r"))] = value
+            # A cell without a reference follows the one before it.
+            at = _col_index(c.get("r")) if c.get("r") else at + 1
+            cells[at] = value
         width = max(cells) + 1 if cells else 0
         yield [cells.get(i) for i in range(width)]
 
@@ -181,7 +190,9 @@ def _headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out = []
         for file_id, reader, content in zip(batch["file_id"], batch["reader"], batch["content"]):
             try:
-                first = next(_records(reader, bytes(content)), None)
+                records = _records(reader, bytes(content))
+                first = next(records, None)
+                deque(records, maxlen=0)  # damage may come later
                 header = [] if first is None else [("" if h is None else str(h)) for h in first[1]]
                 out.append([int(file_id), header, "yes"])
             except Exception:  # as above

@@ -238,8 +238,12 @@ def test_union_sources_aligns_types_and_keeps_order(spark):
     assert types["k"] == "string" and types["b"] == "double"
     rows = sorted((r["source_file"], r["k"], r["a"], r["b"]) for r in out.collect())
     assert rows == [("a.csv", "1", "x", None), ("b.csv", "7", None, 2.5), ("c.csv", "3", None, 4.0)]
-    with pytest.raises(ValueError):
-        union_sources([], T0)
+    assert union_sources([], T0, spark=spark).columns == ["_ingestion_timestamp", "_source_system", "source_file", "layer"]
+    clash = spark.createDataFrame([("mine", "n")], "layer string, Name string")
+    other = spark.createDataFrame([("m",)], "name string")
+    both = union_sources([("a", clash), ("b", other)], T0)
+    assert both.columns[:3] == ["raw_layer", "Name", "_ingestion_timestamp"]
+    assert sorted((r["Name"], r["raw_layer"], r["layer"]) for r in both.collect()) == [("m", None, "bronze"), ("n", "mine", "bronze")]
 
 
 def test_period_grains_and_semantic_errors(spark):

@@ -1,4 +1,4 @@
-"""The sales ledger, whatever the order of merges, and the star schema's key check, on small made-up rows."""
+"""The sales ledger and daily metrics, whatever the order of merges, and the star schema's key check, on small made-up rows."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import itertools
 import pytest
 from pyspark.sql import functions as F
 
+from refinery.plans.incremental import upsert_daily
 from refinery.plans.ledger import merge_batches, replaced_versions
 from refinery.plans.star import UnresolvedKeys, calendar, publish, with_unknown
 
@@ -68,3 +69,19 @@ def test_star_schema_refuses_keys_that_do_not_resolve(spark, tmp_path):
             publish(spark, fact, dims(wrong), str(tmp_path / f"bad{i}"))
         assert not (tmp_path / f"bad{i}" / "fact").exists()
     assert dates.filter(F.col("date_key") == "UNKNOWN").first()["day"] is None
+
+
+def test_daily_metrics_follow_a_corrected_batch(spark, tmp_path):
+    facts = lambda *rows: spark.createDataFrame(
+        [(e, d, a, v) for e, d, a, v in rows], "entity_id string, transaction_date string, transaction_amount double, is_valid_record boolean"
+    ).withColumn("transaction_date", F.col("transaction_date").cast("date"))
+    first = facts(("ann", "2024-01-01", 1.0, True), ("ann", "2024-01-01", 2.0, False), ("bob", "2024-01-02", 5.0, True), ("bob", None, 9.0, True))
+    second = facts(("ann", "2024-01-01", 4.0, True), ("cy", "2024-01-01", 1.0, True), ("cy", "2024-01-09", 3.0, True))
+    corrected = facts(("dee", "2024-01-01", 2.0, True))  # the sale of January 9 was a mistake
+    version = 0
+    for batch, rows in ((1, first), (None, second), (1, first), (None, corrected)):
+        version = upsert_daily(spark, rows, str(tmp_path), version, batch)
+    got = spark.read.parquet(str(tmp_path / f"v={version:06d}")).orderBy("metric_date").collect()
+    assert [(str(r["metric_date"]), *r[1:5]) for r in got] == [("2024-01-01", 2, 5.0, 3, 2), ("2024-01-02", 1, 5.0, 1, 1)]
+    before = spark.read.parquet(str(tmp_path / "v=000003")).orderBy("metric_date").collect()
+    assert [(r["daily_active_entities"], r["daily_revenue"]) for r in before] == [(2, 8.0), (1, 5.0), (1, 3.0)]
