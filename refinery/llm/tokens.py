@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,10 +15,16 @@ from pyspark.sql import DataFrame
 KNOWN_WORDS = 800_000
 
 
+#: A full stop or comma between a letter and white space.
+_STOP = re.compile(rb"(?<=[a-z])([.,])(?=\s|\Z)")
+
+
 class WordEncoder:
     """Gives the ids that the tokenizer file gives for whole texts, without added special tokens.
 
     As no token reaches across white space, each different word is encoded once and its ids are kept.
+    Words are also cut before a closing full stop or comma, and compared without case, if the tokenizer
+    does so as well.
     """
 
     def __init__(self, path: str) -> None:
@@ -32,12 +39,24 @@ class WordEncoder:
         a, b, ab = (self._ids(x) for x in ("of", "the", "of \n\tthe"))
         if not self.mark or [*a, *b] != [*ab]:
             raise ValueError(f"{path}: the tokenizer doesn't encode words by themselves")
+        same = lambda x, y: self._ids(x).tolist() == self._ids(y).tolist()
+        self.folds = same("OF The", "of the") and same("of. the,", "of . the ,")
+        self.model = self.tokenizer.model
+        self.bare = self.folds and all(self._model_ids(w) == self._ids(w.decode()).tobytes() for w in (b"the", b"zqxorble"))
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
+    def _model_ids(self, word: bytes) -> bytes:
+        return np.array([t.id for t in self.model.tokenize(word.decode())], "<u4").tobytes()
+
     def _learn(self, words: list[bytes]) -> None:
-        """Encode new words in one go, with a special token between them."""
+        """Encode new words: those of plain letters by the model alone, others in one go with a special token between them."""
+        if self.bare:
+            plain = lambda w: w.isalpha() and w.islower()  # of ASCII; nothing to normalize or to cut in them
+            letters = [w for w in words if plain(w)]
+            self.known.update(zip(letters, map(self._model_ids, letters), strict=True))
+            words = [w for w in words if not plain(w)]
         plain = [w for w in words if not any(s in w for s in self.special)]
         for w in set(words).difference(plain):
             self.known[w] = self._ids(w.decode("utf-8", "replace")).tobytes()
@@ -48,9 +67,16 @@ class WordEncoder:
             self.known[w] = data[start:end]
             start = end + 4
 
+    def _words(self, text: bytes) -> list[bytes]:
+        if self.folds:
+            folded = text.lower()
+            if not any(s.lower() in folded for s in self.special):  # special tokens count as written only
+                text = _STOP.sub(rb" \1", folded)
+        return text.split()
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers; null: none."""
-        split = [(t or "").encode("utf-8", "replace").split() for t in texts]
+        split = [self._words((t or "").encode("utf-8", "replace")) for t in texts]
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         new = set().union(*split).difference(self.known)
