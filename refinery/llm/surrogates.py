@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 from refinery.llm.columns import others
 from refinery.session import fresh_folder
 
-EMAIL = r"(?<![\p{L}\p{N}_.+-])[\p{L}\p{N}_.+-]++@[\w-]+(?:\.[\w-]+)+"
+#: Repeated groups never give back what they took: that would need a stack as deep as the address is long.
+EMAIL = r"(?<![\p{L}\p{N}_.+-])[\p{L}\p{N}_.+-]++@[\w-]++(?:\.[\w-]++)++"
 IP = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)"
 CARD = r"(?<![\w.])\d{4}(?:[ -]?\d{4}){3}(?!\w)"
 PHONE = r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)"
@@ -28,10 +29,14 @@ NATIONAL = (r"(?<![\w.+])(?:0[1-9](?<gap>[ .-]?)\d{2}(?:\k<gap>\d{2}){3}"
 NUMBER = r"(?<![\w.])(?:\d{13,19}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{4}(?:[ -]\d{4}){2}[ -]\d{1,3})(?!\w)"
 IP6 = (r"(?<![\w:.])(?=[0-9A-Fa-f]{0,4}:)(?=[A-Fa-f:]*\d|(?:[A-Fa-f]+:+){2})(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}"
        r"|(?:[0-9A-Fa-f]{1,4}:){1,7}(?::[0-9A-Fa-f]{1,4}){1,6}|(?:[0-9A-Fa-f]{1,4}:){1,7}:|:(?::[0-9A-Fa-f]{1,4}){1,7})(?![\w:]|\.\d)")
-SECRET = r"(?i:(?<=\btoken)|(?<=\bsecret)|(?<=\bpassword)|(?<=\bapi[_-]?key))\s*[=:]\s*[\"']?[A-Za-z0-9+/_-]{8,}"
+#: Tokens may have parts joined by dots; passwords may hold any characters but white space and quotes.
+SECRET = (r"(?:(?i:(?<=\bpassword))\s*[=:]\s*[\"']?[^\s\"']{7,}[^\s\"'.,;:?)]"
+          r"|(?i:(?<=\btoken)|(?<=\bsecret)|(?<=\bapi[_-]?key))\s*[=:]\s*[\"']?[A-Za-z0-9+/_-]{8,}(?:\.[A-Za-z0-9+/_=-]++)*+)")
 MALE, FEMALE = ("Mr", "Herr", "Monsieur", "Señor", "Sr", "господин"), ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "госпожа")
 NEUTRAL = ("Dr", "Prof")
 NAME = rf"\b(?:{'|'.join(MALE + FEMALE + NEUTRAL)})\b\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?"
+#: Addresses and secrets longer than this get surrogates of ordinary length.
+LONGEST = 256
 #: What is looked for, in the order of precedence.
 KINDS = {"email": EMAIL, "card": CARD, "ip": IP, "phone": f"(?:{PHONE})|(?:{ABROAD})|(?:{NATIONAL})", "number": NUMBER, "ip6": IP6, "secret": SECRET, "name": NAME}
 #: Kinds by the characters that their mentions begin with, which alone rule out most places in a text.
@@ -80,10 +85,11 @@ def _full_address(found: Column) -> Column:
 
 
 def _same(kind: Column, found: Column) -> Column:
-    """What all mentions of one entity share: letters in lower case, or the digits alone."""
+    """What all mentions of one entity share: letters in lower case, or the digits alone; a hash of very long addresses and secrets."""
+    short = lambda c: F.when(F.length(c) > LONGEST, F.sha2(c, 256)).otherwise(c)
     bare = F.regexp_replace(found, r"^\s*[=:]\s*[\"']?", "")
-    return (F.when(kind.isin("phone", "card"), _digits(found)).when(kind == "secret", bare).when(kind == "ip6", _full_address(found))
-            .when(kind == "email", F.lower(found)).otherwise(found))
+    return (F.when(kind.isin("phone", "card"), _digits(found)).when(kind == "secret", short(bare)).when(kind == "ip6", _full_address(found))
+            .when(kind == "email", short(F.lower(found))).otherwise(found))
 
 
 def _pick(values: list[str], seed: Column) -> Column:
