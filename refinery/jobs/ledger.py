@@ -1,14 +1,15 @@
-"""Jobs that publish sales for other tools: the ledger of current sales and the star schema."""
+"""Jobs that publish sales for other tools: the ledger of current sales, the revenue bridge and the star schema."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from refinery.functions.ids import hashed_id
+from refinery.functions.text import strip_unicode
 from refinery.jobs import common
 from refinery.jobs.catalog import outlets_silver_cleaning, product_catalog_current
 from refinery.operators.model import dim_entities
-from refinery.plans.ledger import merge_batches
+from refinery.plans.ledger import latest_first, merge_batches
 from refinery.plans.star import calendar, date_key, known_key, publish, with_unknown
 from refinery.session import fresh_folder
 
@@ -33,6 +34,19 @@ def sales_current_ledger(spark: SparkSession, root: str) -> DataFrame:
     return merge_batches(spark, silver.filter(is_last), table, common.SALES_KEYS).select(*LEDGER_COLUMNS)
 
 
+def monthly_revenue_bridge(spark: SparkSession, root: str) -> DataFrame:
+    """Per month, how reported revenue shrinks to net revenue: repeated, invalid and reversed sales, each row in one class."""
+    silver = common.silver(spark, root).select(*common.SALES_KEYS, "batch_id", "_ingestion_timestamp", "is_valid_record", "raw_status", "sale_date", "amount")
+    status = F.lower(strip_unicode(F.coalesce("raw_status", F.lit(""))))
+    kind = (F.when(F.row_number().over(latest_first(common.SALES_KEYS)) > 1, "repeated").when(~F.col("is_valid_record"), "invalid")
+            .when(status.isin("returned", "cancelled"), "reversed").otherwise("net"))
+    amount = F.coalesce("amount", F.lit(0.0))
+    of = lambda k: F.coalesce(F.sum(F.when(F.col("kind") == k, amount)), F.lit(0.0)).alias(f"{k}_revenue")
+    return silver.withColumn("kind", kind).groupBy(F.date_format("sale_date", "yyyy-MM").alias("month")).agg(
+        F.sum(amount).alias("gross_revenue"), *map(of, ("repeated", "invalid", "reversed", "net")),
+        F.count(F.lit(1)).alias("transactions"), F.count_if(F.col("kind") == "net").alias("net_transactions"))
+
+
 def sales_star_schema(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Sales as a fact table with date, customer, product and store dimensions below ``out``, all keys checked.
 

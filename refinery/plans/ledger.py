@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec, functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from refinery.functions.joins import bounded_broadcast
@@ -27,6 +27,11 @@ def _read(spark: SparkSession, table: str, name: str, schema: StructType) -> Dat
     return spark.read.schema(schema).parquet(os.path.join(table, name))
 
 
+def latest_first(keys: list[str]) -> WindowSpec:
+    """Orders the rows of a sale: the one that holds comes first. A key has two rows a batch at most."""
+    return Window.partitionBy(*keys).orderBy(F.desc("is_valid_record"), F.desc_nulls_last("_ingestion_timestamp"), F.desc_nulls_last("batch_id"))
+
+
 def merge_batches(spark: SparkSession, silver: DataFrame, table: str, keys: list[str], buckets: int = BUCKETS) -> DataFrame:
     """Merge the Silver rows of one or more whole batches into the ledger in folder ``table``; returns the current rows.
 
@@ -51,11 +56,8 @@ def merge_batches(spark: SparkSession, silver: DataFrame, table: str, keys: list
     touched = spark.createDataFrame(touched.collect(), touched.schema)  # as many rows as there are buckets at most
     kept = old.join(F.broadcast(touched), _BUCKET, "left_semi").join(batches, again, "left_anti")
 
-    # A key has two rows a batch at most, so its window is small.
-    versions = Window.partitionBy(_BUCKET, *keys)
-    latest = versions.orderBy(F.desc("is_valid_record"), F.desc_nulls_last("_ingestion_timestamp"), F.desc_nulls_last("batch_id"))
     merged = kept.unionByName(incoming).withColumns({
-        "versions": F.count(F.lit(1)).over(versions), "_current": F.row_number().over(latest) == 1})
+        "versions": F.count(F.lit(1)).over(Window.partitionBy(*keys)), "_current": F.row_number().over(latest_first(keys)) == 1})
     staged = fresh_folder(spark, "ledger-merge")
     merged.write.parquet(staged)
     merged = spark.read.parquet(staged)
