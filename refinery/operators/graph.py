@@ -4,27 +4,42 @@ Each step replaces a node's links by links to the smallest node it knows of, fir
 neighbours, then for its smaller ones. Components collapse into stars around their smallest node
 within a logarithmic number of rounds, however long the chains are. A node's smallest neighbour is a
 pre-aggregated minimum, so a node with very many links costs no more than others; links are
-checkpointed every round to cut lineage.
+written every round to cut lineage, and rounds end as soon as only stars are left.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from refinery.session import work_root
+from refinery.session import fresh_folder
+
+
+def _written(links: DataFrame) -> DataFrame:
+    path = fresh_folder(links.sparkSession, "links")
+    links.write.parquet(path)
+    return links.sparkSession.read.parquet(path)
+
+
+def _least(links: DataFrame) -> DataFrame:
+    return links.groupBy("a").agg(F.min("b").alias("m"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    return both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+    """Links (larger, smaller), the smaller end replaced by its own smallest neighbour if that is smaller still."""
+    return links.join(_least(links).withColumnRenamed("a", "b"), "b", "left").select("a", F.coalesce("m", "b").alias("b"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
-    down = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    least = down.groupBy("a").agg(F.min("b").alias("m"))
-    moved = down.join(least, "a").filter("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-    return moved.unionByName(least.select("a", F.col("m").alias("b"))).distinct()
+    """Links (larger, smaller), all ends of the links from one larger node linked to the smallest of them."""
+    ends = F.explode(F.array("a", "b")).alias("a")
+    return links.join(_least(links), "a").select(ends, F.col("m").alias("b")).filter("a != b").distinct()
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node either has one link, to a smaller node, or is the smaller end of all its links."""
+    ends = links.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("up")), F.struct(F.col("b").alias("node"), F.lit(0).alias("up")))).alias("end"))
+    nodes = ends.groupBy("end.node").agg(F.sum("end.up").alias("ups"), F.min("end.up").alias("least"))
+    return nodes.filter("ups > 1 or ups = 1 and least = 0").count() == 0
 
 
 def link_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -32,14 +47,10 @@ def link_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
 
     Every node that a link names gets one row. Links with a null end and of a node to itself add nothing.
     """
-    work_root(links.sparkSession)
-    links = links.select(F.col(a).alias("a"), F.col(b).alias("b")).filter("a != b").distinct().checkpoint()
-    seen = None
-    while True:
-        state = links.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("a", "b")).alias("x")).first()
-        if state == seen or state["n"] == 0:
-            break
-        seen, links = state, _small_star(_large_star(links)).checkpoint()
+    links = links.filter(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
+    links = _written(links.distinct())
+    while not _are_stars(links):
+        links = _written(_small_star(_large_star(links)))
     centres = links.select(F.col("b").alias("node")).distinct()
     return links.select(F.col("a").alias("node"), F.col("b").alias("label")).unionByName(centres.withColumn("label", F.col("node")))
 
