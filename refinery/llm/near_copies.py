@@ -358,7 +358,7 @@ def near_copy_groups(df: DataFrame, key: str = "doc_id", text: str = "text") ->
     pairs = by_tree(hopeful, ordered).applyInPandas(_tree_pairs, "a long, b long")
     more = written(linked(pairs.distinct()), "links")
     if not more.isEmpty():
-        groups = written(link_components(links.unionByName(more)), "labels")
+        groups = written(link_components(groups.select(F.col("node").alias("a"), F.col("label").alias("b")).unionByName(more)), "labels")
 
     named = classes.join(groups, classes["first"] == groups["node"], "left").select(*same, F.coalesce("label", "first").alias("component_id"))
     rows = sketches.select("key", *same).distinct().join(named, same, "left")
