@@ -196,16 +196,30 @@ def test_packing_covers_every_token(spark):
     assert got.groupby("sequence_id")["length"].sum().max() <= packing.CAPACITY
 
 
-def test_token_files_are_counted_across_blocks(spark, tmp_path):
-    docs = [[5, 6, 7], [], [200, 65535, 128], list(range(2, 3000)), [9]]
-    rows = spark.createDataFrame([(i % 2, i, np.array(d, "<u4").tobytes()) for i, d in enumerate(docs)], "shard int, place int, ids binary")
-    write_token_files(rows, str(tmp_path / "files"), 1 << 16)
+@pytest.mark.parametrize("width", [2, 4])
+def test_token_files_are_counted_across_blocks(spark, tmp_path, width):
+    docs = [[5, 6, 7], [], [200, 65534, 128], list(range(2, 3000)), [9], None]
+    rows = [(i, None if d is None else np.array(d, "<u4").tobytes(), "clash") for i, d in enumerate(docs)]
+    df = spark.createDataFrame(rows, "doc_id long, ids binary, path string").repartition(2)
+    places = write_token_files(df, str(tmp_path / "some files"), 65535, width=width)
     for block in (1, 7, 1 << 20):
-        got = count_tokens(spark, str(tmp_path / "files"), 1 << 16, block).orderBy("path", "document").collect()
-        assert [r["tokens"] for r in got] == [len(docs[i]) for i in (0, 2, 4, 1, 3)]
+        got = places.join(count_tokens(spark, str(tmp_path / "some files"), 65535, block, width), ["path", "document"]).orderBy("doc_id").collect()
+        assert [r["tokens"] for r in got] == [len(d or []) for d in docs]
         assert all(r["closed"] for r in got)
 
 
+def test_token_files_of_no_documents(spark, tmp_path):
+    places = write_token_files(spark.createDataFrame([], "doc_id long, ids binary"), str(tmp_path / "files"), 65535)
+    assert places.count() == count_tokens(spark, str(tmp_path / "files"), 65535).count() == 0
+
+
+def test_ids_that_do_not_fit_are_an_error(spark, tmp_path):
+    for value in (65535, 65536):
+        df = spark.createDataFrame([(1, np.array([value], "<u4").tobytes())], "doc_id long, ids binary")
+        with pytest.raises(Exception, match="separator"):
+            write_token_files(df, str(tmp_path / "files"), 65535, width=2)
+
+
 def test_token_files_may_be_larger_than_a_task_can_hold(spark, tmp_path):
     ids = (1 << 29) + 5
     with open(tmp_path / "a large file", "wb") as file:  # zeros that take no space on disk, and two separators
