@@ -13,11 +13,13 @@ from refinery.functions.rules import EMAIL_PATTERN
 from refinery.functions.text import is_blank, normalize_text, strip_unicode
 from refinery.jobs import common
 from refinery.jobs.catalog import current_catalog
+from refinery.operators.activity import missing_days
 from refinery.operators.graph import connected_components
 from refinery.operators.model import daily_metrics as build_daily, entity_summary as build_summary
 from refinery.operators.ranking import quintile_score, value_ranks
 from refinery.operators.sketches import heavy_hitters
 from refinery.plans.medallion import clock_column, run_clock
+from refinery.session import apply_job_settings
 from refinery.sources.tables import read_table
 
 
@@ -207,6 +209,14 @@ def store_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
     return agg.join(outlets, "store_id", "left").select("store_id", "sale_day", "store_name", "revenue", "transactions", "customers")
 
 
+def store_missing_days(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches of days without a single sales line of a store, which usually mean an upload that never came."""
+    apply_job_settings(spark)
+    lines = read_table(spark, root, "receipts").select("store_id", F.to_date(parse_timestamp(F.col("sale_date"))).alias("day"))
+    stores = read_table(spark, root, "outlets").select("store_id", F.to_date(parse_timestamp(F.col("opened_date"))).alias("opened"))
+    return missing_days(lines, stores, "store_id", "day", "opened")
+
+
 def store_top_products(spark: SparkSession, root: str) -> DataFrame:
     """The three best-selling products of each store by revenue, with their current names.
 
