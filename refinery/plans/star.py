@@ -6,6 +6,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from refinery.functions.joins import bounded_broadcast
+
 UNKNOWN = "UNKNOWN"
 
 
@@ -23,6 +25,7 @@ def with_unknown(dimension: DataFrame, key: str) -> DataFrame:
 def known_key(rows: DataFrame, column: str, dimension: DataFrame, member: str, key: str) -> DataFrame:
     """``rows`` with ``key``: the text of ``column`` if the dimension's column ``member`` holds it, else ``UNKNOWN``."""
     members = dimension.select(F.col(member).alias("_member")).filter("_member is not null").distinct()
+    members = bounded_broadcast(members)
     joined = rows.join(members, rows[column] == members["_member"], "left")
     return joined.withColumn(key, F.coalesce(F.col("_member").cast("string"), F.lit(UNKNOWN))).drop("_member")
 
@@ -41,12 +44,10 @@ def calendar(days: DataFrame, day: str) -> DataFrame:
 def publish(spark: SparkSession, fact: DataFrame, dimensions: dict[str, tuple[DataFrame, str]], out: str) -> DataFrame:
     """Write the dimensions, given as {folder: (table, key)}, and the fact below ``out``; returns the fact as written.
 
-    The fact has a column named like each key. Raises :class:`UnresolvedKeys`, before the fact gets its
-    final name, if a key that it uses doesn't occur exactly once in its dimension.
+    The fact has a column named like each key. Raises :class:`UnresolvedKeys`, before the fact is
+    written, if a key that it uses doesn't occur exactly once in its dimension. Each check computes
+    its key column anew, so the fact should come from stored tables.
     """
-    staged = os.path.join(out, "fact_unchecked")
-    fact.write.parquet(staged)
-    fact = spark.read.parquet(staged)
     for folder, (table, key) in dimensions.items():
         path = os.path.join(out, folder)
         table.write.parquet(path)

@@ -7,6 +7,7 @@ import os
 import pytest
 
 from refinery.jobs import analytics
+from refinery.plans.star import publish
 
 
 def plan(df) -> str:
@@ -20,3 +21,9 @@ def root(data_dir):
 
 def test_only_files_with_a_twin_have_their_lines_shuffled_whole(spark, root):
     assert "SortMergeJoin" not in plan(analytics.reupload_detection(spark, root))
+
+
+def test_a_published_fact_is_written_once(spark, tmp_path):
+    fact = spark.createDataFrame([("1",), ("2",)], "product_key string")
+    publish(spark, fact, {"products": (fact, "product_key")}, str(tmp_path))
+    assert sorted(os.listdir(tmp_path)) == ["fact", "products"]
