@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from refinery.jobs import analytics
+from refinery.functions.text import WHITE_SPACE, strip_unicode
+from refinery.jobs import analytics, common
 from refinery.plans.star import publish
 
 
@@ -19,6 +21,18 @@ def root(data_dir):
     return os.path.join(data_dir, "sf0.001")
 
 
+def test_white_space_is_removed_without_regular_expressions(spark):
+    texts = [(f"{c}a{c}b{c}{c}",) for c in WHITE_SPACE] + [(WHITE_SPACE,), ("\u200ba\u200b",), (None,)]
+    stripped = spark.createDataFrame(texts, "text string").select(strip_unicode(F.col("text")))
+    assert [r[0] for r in stripped.collect()] == [f"a{c}b" for c in WHITE_SPACE] + ["", "\u200ba\u200b", None]
+    assert "regexp" not in plan(stripped)
+
+
+def test_silver_needs_one_shuffle_that_copies_of_a_hot_key_do_not_enter(spark, root):
+    found = plan(common.silver(spark, root).select("name"))
+    assert found.count("WindowGroupLimit") == 2 and "SortMergeJoin" not in found and "SortAggregate" not in found
+
+
 def test_only_files_with_a_twin_have_their_lines_shuffled_whole(spark, root):
     assert "SortMergeJoin" not in plan(analytics.reupload_detection(spark, root))
 
