@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from refinery.functions.text import WHITE_SPACE, strip_unicode
-from refinery.jobs import analytics, common
+from refinery.jobs import analytics, common, medallion
 from refinery.plans.star import publish
 
 
@@ -37,6 +37,13 @@ def test_only_files_with_a_twin_have_their_lines_shuffled_whole(spark, root):
     assert "SortMergeJoin" not in plan(analytics.reupload_detection(spark, root))
 
 
+def test_silver_does_not_start_from_one_small_file_for_each_upload(spark, root, tmp_path, monkeypatch):
+    read, run_silver = [], medallion.run_silver
+    monkeypatch.setattr(medallion, "run_silver", lambda s, bronze, *a, **k: read.extend(bronze.inputFiles()) or run_silver(s, bronze, *a, **k))
+    assert medallion.all_layers_batch_run(spark, root, str(tmp_path)).count() > 0
+    assert read and not any(str(tmp_path) in f for f in read)
+
+
 def test_a_published_fact_is_written_once(spark, tmp_path):
     fact = spark.createDataFrame([("1",), ("2",)], "product_key string")
     publish(spark, fact, {"products": (fact, "product_key")}, str(tmp_path))
