@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec, functions as F
 from pyspark.sql.types import IntegerType, StructType
 
-from refinery.functions.joins import bounded_broadcast
+from refinery.functions.joins import BROADCAST_MAX_ROWS, bounded_broadcast, null_safe_on
 from refinery.session import fresh_folder
 from refinery.sinks import replace_partitions
 
@@ -39,31 +39,40 @@ def merge_batches(spark: SparkSession, silver: DataFrame, table: str, keys: list
     valid one beats every invalid one, then the latest batch wins: by batch time, then by larger id;
     rows without a batch are earliest. ``versions`` counts all rows of the key. Rows that an earlier
     merge of the same batches left are taken out first, so a corrected batch replaces itself. The
-    folder is created by the first merge, which fixes the columns and ``buckets``.
+    folder is created by the first merge, which fixes the columns and ``buckets``. ``silver`` is read
+    several times, so it should be a stored table.
     """
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
-    staged = fresh_folder(spark, "ledger-batch")
-    silver.withColumn(_BUCKET, bucket).write.parquet(staged)
-    incoming = spark.read.parquet(staged)
+    incoming = silver.withColumn(_BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
     stored = StructType(incoming.drop(_BUCKET).schema.fields).add("versions", "long").add(_BUCKET, IntegerType())
     for name in _TABLES:
         spark.createDataFrame([], stored).write.mode("append").partitionBy(_BUCKET).parquet(os.path.join(table, name))
-    old = _read(spark, table, "current", stored).unionByName(_read(spark, table, "history", stored)).drop("versions")
+    current, history = (_read(spark, table, name, stored).withColumn("_current", F.lit(holds)) for name, holds in _TABLES.items())
+    old = current.unionByName(history)
 
     batches = bounded_broadcast(incoming.select(F.col("batch_id").alias("_merged")).distinct())
     again = old["batch_id"].eqNullSafe(batches["_merged"])
-    touched = incoming.select(_BUCKET).unionByName(old.join(batches, again, "left_semi").select(_BUCKET)).distinct()
+    replaced = incoming.select(_BUCKET, *keys).unionByName(old.join(batches, again, "left_semi").select(_BUCKET, *keys))
+    touched = replaced.select(_BUCKET).distinct()
     touched = spark.createDataFrame(touched.collect(), touched.schema)  # as many rows as there are buckets at most
     kept = old.join(F.broadcast(touched), _BUCKET, "left_semi").join(batches, again, "left_anti")
 
-    merged = kept.unionByName(incoming).withColumns({
-        "versions": F.count(F.lit(1)).over(Window.partitionBy(*keys)), "_current": F.row_number().over(latest_first(keys)) == 1})
+    # The other sales of a bucket are only copied, unless there are too many new rows to tell them apart without a shuffle.
+    same = kept.limit(0)
+    if replaced.count() <= BROADCAST_MAX_ROWS:
+        sales = F.broadcast(replaced.select(*[F.col(k).alias(f"_sale_{k}") for k in keys]).distinct())
+        changed = null_safe_on(kept, sales, [(k, f"_sale_{k}") for k in keys])
+        kept, same = kept.join(sales, changed, "left_semi"), kept.join(sales, changed, "left_anti")
+
+    # Sorted into ranges of buckets, all rows of a sale are in one task and few tasks have rows of one bucket.
+    sale = [_BUCKET, *keys]
+    merged = kept.drop("versions", "_current").unionByName(incoming).repartitionByRange(*sale).withColumns({
+        "versions": F.count(F.lit(1)).over(Window.partitionBy(*sale)), "_current": F.row_number().over(latest_first(sale)) == 1}).unionByName(same)
     staged = fresh_folder(spark, "ledger-merge")
     merged.write.parquet(staged)
     merged = spark.read.parquet(staged)
     for name, current in _TABLES.items():
         rows = merged.filter(F.col("_current") == current).select(*stored.fieldNames())
-        replace_partitions(rows, os.path.join(table, name), [_BUCKET], touched)
+        replace_partitions(rows, os.path.join(table, name), [_BUCKET], touched, gathered=True)
     return _read(spark, table, "current", stored).drop(_BUCKET)
 
 

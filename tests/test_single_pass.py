@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from refinery.functions.text import WHITE_SPACE, strip_unicode
 from refinery.jobs import analytics, common, medallion
+from refinery.plans.ledger import merge_batches
 from refinery.plans.star import publish
+from refinery.session import work_root
 
 
 def plan(df) -> str:
@@ -44,6 +46,15 @@ def test_silver_does_not_start_from_one_small_file_for_each_upload(spark, root,
     assert read and not any(str(tmp_path) in f for f in read)
 
 
+def test_a_merge_stores_rows_once_before_they_go_into_the_ledger(spark, tmp_path):
+    runs = os.path.join(work_root(spark), "runs")
+    folders = lambda: set(os.listdir(runs)) if os.path.isdir(runs) else set()
+    before = folders()
+    sales = spark.createDataFrame([(i, 1, "2024", True) for i in range(50)], "sale_id long, batch_id long, _ingestion_timestamp string, is_valid_record boolean")
+    merge_batches(spark, sales, str(tmp_path), ["sale_id"], buckets=2)
+    assert sum(spark.read.parquet(os.path.join(runs, f)).count() for f in folders() - before) == 50
+
+
 def test_a_published_fact_is_written_once(spark, tmp_path):
     fact = spark.createDataFrame([("1",), ("2",)], "product_key string")
     publish(spark, fact, {"products": (fact, "product_key")}, str(tmp_path))
