@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from refinery.functions.text import WHITE_SPACE, strip_unicode
-from refinery.jobs import analytics, common, medallion
+from refinery.jobs import analytics, common, medallion, models
 from refinery.plans.ledger import merge_batches
 from refinery.plans.star import publish
 from refinery.session import work_root
@@ -23,6 +23,21 @@ def root(data_dir):
     return os.path.join(data_dir, "sf0.001")
 
 
+@pytest.mark.parametrize("job", [models.entity_clv_forecast])
+def test_models_clean_the_sales_once(spark, root, monkeypatch, job):
+    rows, silver = common.silver(spark, root).count(), common.silver
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(amount):
+        seen.add(1)
+        return amount
+
+    udf = F.udf(counted, "double").asNondeterministic()
+    monkeypatch.setattr(common, "silver", lambda *a: silver(*a).withColumn("amount", udf("amount")))
+    assert job(spark, root).count() > 0
+    assert 0 < seen.value <= rows
+
+
 def test_white_space_is_removed_without_regular_expressions(spark):
     texts = [(f"{c}a{c}b{c}{c}",) for c in WHITE_SPACE] + [(WHITE_SPACE,), ("\u200ba\u200b",), (None,)]
     stripped = spark.createDataFrame(texts, "text string").select(strip_unicode(F.col("text")))
