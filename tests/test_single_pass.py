@@ -23,7 +23,7 @@ def root(data_dir):
     return os.path.join(data_dir, "sf0.001")
 
 
-@pytest.mark.parametrize("job", [models.entity_segments_kmeans, models.entity_clv_forecast])
+@pytest.mark.parametrize("job", [models.entity_segments_kmeans, models.entity_clv_forecast, models.transaction_anomaly_model])
 def test_models_clean_the_sales_once(spark, root, monkeypatch, job):
     rows, silver = common.silver(spark, root).count(), common.silver
     seen = spark.sparkContext.accumulator(0)
