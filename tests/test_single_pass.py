@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from refinery.functions.text import WHITE_SPACE, strip_unicode
+from refinery.functions.rules import EMAIL_PATTERN
 from refinery.jobs import analytics, common, medallion, models
+from refinery.plans import medallion as layers
 from refinery.plans.ledger import merge_batches
 from refinery.plans.star import publish
 from refinery.session import work_root
@@ -74,3 +76,25 @@ def test_a_published_fact_is_written_once(spark, tmp_path):
     fact = spark.createDataFrame([("1",), ("2",)], "product_key string")
     publish(spark, fact, {"products": (fact, "product_key")}, str(tmp_path))
     assert sorted(os.listdir(tmp_path)) == ["fact", "products"]
+
+
+def test_every_quality_rule_is_checked_once_for_a_row(spark, root):
+    flags = common.cleaned(spark, root).flagged.select("is_valid_record", "error_reason")
+    assert plan(flags).count(EMAIL_PATTERN) == 1
+
+
+def test_bronze_has_one_file_for_each_of_many_small_uploads(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layers, "FILES_A_TASK", 1, raising=False)
+    settings = {"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100000"}
+    usual = {k: spark.conf.get(k) for k in settings}
+    uploads = spark.range(64).selectExpr("id file_id", "id % 4 batch_id", "concat(id, '.csv') file_name", "'pos' source_system", "timestamp'2024-01-01' uploaded_at")
+    lines = spark.range(0, 6400, 1, 4).selectExpr("id % 64 file_id", "int(id div 64) row_no", "id sale_id", "sha2(string(id), 256) note")
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        written = layers.run_bronze(spark, lines, uploads, str(tmp_path))
+        assert len(list((tmp_path / "bronze").rglob("*.parquet"))) == 64
+        assert written.bronze.count() == 6400 and {r["rows_ingested"] for r in written.files.collect()} == {100}
+    finally:
+        for k, v in usual.items():
+            spark.conf.set(k, v)
